@@ -3,7 +3,6 @@
 from farelane.functions.columns import (
     BEGINNING_OF_TIME,
     UNKNOWN,
-    UNKNOWN_SK,
     date_key,
     email_domain,
     full_name,
@@ -13,4 +12,6 @@ from farelane.functions.columns import (
     phone_digits,
     strip_phone_extension,
     surrogate_key,
+    unknown_sk,
+    zero_money,
 )

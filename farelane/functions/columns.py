@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 # Name of the member that stands for a missing dimension row.
 UNKNOWN = "Unknown"
-# Key of that member: lower-case hex SHA-256 of the text 'Unknown'.
-UNKNOWN_SK = F.sha2(F.lit(UNKNOWN), 256)
 # Validity start given to current dimension rows so that earlier trips match.
 BEGINNING_OF_TIME = "1900-01-01 00:00:00"
 # Phone extension at the very end of a number: 'x' or 'X' then digits.
@@ -28,6 +26,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def unknown_sk() -> Column:
+    """Key of the Unknown member: lower-case hex SHA-256 of the text 'Unknown'."""
+    return F.sha2(F.lit(UNKNOWN), 256)
+
+
+def zero_money() -> Column:
+    """0.00 as decimal(20,2), the sum of no fares where a total must not be NULL."""
+    return F.lit(0).cast("decimal(20,2)")
+
+
 def beginning_of_time() -> Column:
     return F.lit(BEGINNING_OF_TIME).cast("timestamp")
 

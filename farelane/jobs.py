@@ -15,13 +15,36 @@ from pyspark.sql import functions as F
 from farelane.plans import analytics as an
 from farelane.plans import attribution as at
 from farelane.plans import gold, history as hs, quality as qa, silver as sv
-from farelane.plans.warehouse import Warehouse, load_feeds, reconcile_by_arrival_day
+from farelane.plans.warehouse import StoredWarehouse, Warehouse, build_gold, load_feeds, reconcile_by_arrival_day
 from farelane.session import new_run_dir, use_utc
 from farelane.sources import feeds as fd
 from farelane.sources.store import TableStore
 
 
-def _wh(spark: SparkSession, feeds_dir: str) -> Warehouse:
+# Warehouses built in this process, by (application, feeds folder).
+_BUILT: dict[tuple[str, str], StoredWarehouse] = {}
+
+
+def _wh(spark: SparkSession, feeds_dir: str) -> StoredWarehouse:
+    """The stored warehouse of a feeds folder, built on first use in this Spark application.
+
+    Reports then read stored gold tables instead of re-planning every layer.
+    Call ``forget_warehouses`` when the feeds in a folder change.
+    """
+    key = (spark.sparkContext.applicationId, feeds_dir.rstrip("/"))
+    if key not in _BUILT:
+        feeds = load_feeds(spark, feeds_dir)
+        _BUILT[key] = build_gold(TableStore(spark, new_run_dir(spark, "warehouse")), feeds)
+    return _BUILT[key]
+
+
+def forget_warehouses() -> None:
+    """Drop the record of built warehouses; the next job rebuilds from the feeds."""
+    _BUILT.clear()
+
+
+def _lazy(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    """Every table as a plan over the feeds, for jobs that read only the first layers."""
     return Warehouse.from_dir(spark, feeds_dir)
 
 
@@ -78,23 +101,23 @@ def driver_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def revenue_by_payment_channel(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Trips and revenue by the current channel of each trip's payment."""
-    w = _wh(spark, feeds_dir)
+    w = _lazy(spark, feeds_dir)
     return an.revenue_by_payment_channel(w.trip_grain, w.silver("payments"))
 
 
 def approx_distinct_riders_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Distinct riders per day from a HyperLogLog sketch, exact trip counts."""
-    return an.approx_distinct_riders_daily(_wh(spark, feeds_dir).trip_grain)
+    return an.approx_distinct_riders_daily(_lazy(spark, feeds_dir).trip_grain)
 
 
 def approx_fare_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Median and 95th-percentile fare per pickup location from a quantile sketch."""
-    return an.approx_fare_quantiles(_wh(spark, feeds_dir).trip_grain)
+    return an.approx_fare_quantiles(_lazy(spark, feeds_dir).trip_grain)
 
 
 def trip_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Trips with implausible times, distances or fares, and their revenue."""
-    return an.trip_anomalies(_wh(spark, feeds_dir).trip_grain)
+    return an.trip_anomalies(_lazy(spark, feeds_dir).trip_grain)
 
 
 def late_trip_arrivals(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -105,26 +128,26 @@ def late_trip_arrivals(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gold tables
 
 def fact_trips(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Rebuild the trip fact in full and return the stored table."""
+    """Rebuild the trip fact in full from the trip grain and dimensions; return the stored table."""
     w = _wh(spark, feeds_dir)
-    return _store(spark, "fact_trips").overwrite(w.fact, "gold", "fact_trips")
+    return _store(spark, "fact_trips").overwrite(gold.fact_trips(w.trip_grain, w.dims), "gold", "fact_trips")
 
 
 def fact_trips_point_in_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write versioned dimensions, then the fact linked to the versions valid at each trip's start."""
     w = _wh(spark, feeds_dir)
     store = _store(spark, "fact_trips_point_in_time")
-    versioned = {}
-    for name, dim in w.versioned().items():
-        versioned[name] = store.overwrite(dim, "gold", f"{gold.DIMENSIONS_BY_ENTITY[name].name}_versions")
-    fact = gold.fact_trips_point_in_time(w.trip_grain, versioned)
+    written = store.overwrite_all([(gold.versioned_dimension(w.histories[name], gold.DIMENSIONS_BY_ENTITY[name]),
+                                    "gold", f"{gold.DIMENSIONS_BY_ENTITY[name].name}_versions")
+                                   for name in at.DIMENSION_ORDER])
+    fact = gold.fact_trips_point_in_time(w.trip_grain, dict(zip(at.DIMENSION_ORDER, written)))
     return store.overwrite(fact, "gold", "fact_trips_point_in_time")
 
 
 def _dimension(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
     w = _wh(spark, feeds_dir)
     dim = gold.DIMENSIONS_BY_ENTITY[entity]
-    return _store(spark, dim.name).overwrite(w.dims[entity], "gold", dim.name)
+    return _store(spark, dim.name).overwrite(gold.current_dimension(w.histories[entity], dim), "gold", dim.name)
 
 
 def dim_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -168,8 +191,9 @@ def dim_key_collisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 def _history(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
-    w = _wh(spark, feeds_dir)
-    return _store(spark, f"{entity}_history").overwrite(w.history(entity), "history", entity)
+    feeds = load_feeds(spark, feeds_dir)
+    built = hs.history(feeds[entity], sv.ENTITIES_BY_NAME[entity])
+    return _store(spark, f"{entity}_history").overwrite(built, "history", entity)
 
 
 def customer_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -221,7 +245,7 @@ def history_vs_current_attribution(spark: SparkSession, feeds_dir: str) -> DataF
 
 def late_dimension_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Trips whose rider, driver, vehicle, location or payment is missing or first seen later."""
-    w = _wh(spark, feeds_dir)
+    w = _lazy(spark, feeds_dir)
     keys = {name: sv.ENTITIES_BY_NAME[name].key for name in at.DIMENSION_ORDER}
     return at.late_dimension_rows(w.trip_grain, w.feeds, keys)
 
@@ -229,7 +253,7 @@ def late_dimension_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 def _silver(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
-    w = _wh(spark, feeds_dir)
+    w = _lazy(spark, feeds_dir)
     e = sv.ENTITIES_BY_NAME[entity]
     store = _store(spark, f"silver_{entity}")
     store.overwrite(sv.null_key_rows(w.feeds[entity], e), "quarantine", entity)
@@ -264,13 +288,13 @@ def silver_vehicles(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def silver_trips(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Typed trips without NULL trip ids, the silver trips table rewritten in full."""
-    w = _wh(spark, feeds_dir)
+    w = _lazy(spark, feeds_dir)
     return _store(spark, "silver_trips").overwrite(w.silver_trips, "silver", "trips")
 
 
 def trip_grain(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """One row per trip id: its latest-starting silver row."""
-    return _wh(spark, feeds_dir).trip_grain
+    return _lazy(spark, feeds_dir).trip_grain
 
 
 def trip_quarantine(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -304,7 +328,7 @@ def dedup_composite_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- day-by-day upserts
 
 def _incremental(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
-    w = _wh(spark, feeds_dir)
+    w = _lazy(spark, feeds_dir)
     return _store(spark, f"{entity}_incremental").overwrite(w.incremental_silver(entity), "silver", entity)
 
 
@@ -320,7 +344,7 @@ def payment_incremental_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame
 
 def rejected_stale_updates(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per entity feed: rows set aside, superseded within a day, rejected as stale, and applied."""
-    w = _wh(spark, feeds_dir)
+    w = _lazy(spark, feeds_dir)
     out = None
     for e in (sv.CUSTOMERS, sv.DRIVERS, sv.VEHICLES, sv.LOCATIONS, sv.PAYMENTS):
         one = hs.upsert_outcomes(w.feeds[e.name], e)
@@ -333,7 +357,7 @@ def entity_feed_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
     Rows without an id are written to a quarantine table per feed.
     """
-    w = _wh(spark, feeds_dir)
+    w = _lazy(spark, feeds_dir)
     store = _store(spark, "entity_feed_audit")
     out = None
     for e in (sv.CUSTOMERS, sv.DRIVERS, sv.VEHICLES, sv.LOCATIONS, sv.PAYMENTS):
@@ -383,7 +407,7 @@ def check_non_negative(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def audit_duplicates(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Trip ids repeated in silver trips."""
-    return qa.audit_duplicates(_wh(spark, feeds_dir).silver_trips)
+    return qa.audit_duplicates(_lazy(spark, feeds_dir).silver_trips)
 
 
 def audit_unknown_members(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -424,5 +448,6 @@ def expect_relationship(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "an", "at", "gold", "hs", "qa", "sv", "fd", "Warehouse", "load_feeds",
+    "DataFrame", "SparkSession", "F", "an", "at", "gold", "hs", "qa", "sv", "fd", "StoredWarehouse", "Warehouse", "load_feeds",
+    "build_gold", "forget_warehouses",
     "reconcile_by_arrival_day", "new_run_dir", "use_utc", "TableStore", "annotations")]

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import UNKNOWN_SK
+from farelane.functions.columns import unknown_sk
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,9 @@ class Lookup:
 
 
 def point_in_time_lookup(facts: DataFrame, lookup: Lookup, event_time: str,
-                         unknown: Column | None = UNKNOWN_SK) -> DataFrame:
-    """Left-join one dimension by id and validity; ``unknown`` fills misses (None keeps NULL)."""
+                         unknown: Column | None | str = "unknown") -> DataFrame:
+    """Left-join one dimension by id and validity; ``unknown`` fills misses (default: the
+    Unknown member's key; None keeps NULL)."""
     p = f"_{lookup.out}"
     d = lookup.dim.select(
         F.col(lookup.dim_id).alias(f"{p}_id"),
@@ -53,13 +54,15 @@ def point_in_time_lookup(facts: DataFrame, lookup: Lookup, event_time: str,
             & (ts >= F.col(f"{p}_from"))
             & (F.col(f"{p}_to").isNull() | (ts < F.col(f"{p}_to"))))
     joined = facts.join(d, cond, "left").drop(f"{p}_id", f"{p}_from", f"{p}_to")
+    if isinstance(unknown, str):
+        unknown = unknown_sk()
     if unknown is not None:
         joined = joined.withColumn(lookup.out, F.coalesce(F.col(lookup.out), unknown))
     return joined
 
 
 def star_lookup(facts: DataFrame, lookups: Sequence[Lookup], event_time: str,
-                unknown: Column | None = UNKNOWN_SK) -> DataFrame:
+                unknown: Column | None | str = "unknown") -> DataFrame:
     """Chain several point-in-time lookups; each preserves the fact's rows."""
     out = facts
     for lk in lookups:

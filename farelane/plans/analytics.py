@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import UNKNOWN_SK, round2
+from farelane.functions.columns import round2, unknown_sk, zero_money
 from farelane.plans.silver import CALENDAR_END, CALENDAR_START
 from farelane.sources.feeds import arrival_day
 
-ZERO_MONEY = F.lit(0).cast("decimal(20,2)")
 
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
@@ -51,8 +50,8 @@ def integrity_summary(fact: DataFrame) -> DataFrame:
     """Trips whose driver and payment were found, and the driver match rate in percent."""
     agg = fact.agg(
         F.count(F.lit(1)).alias("total_trips"),
-        F.count_if(F.col("driver_sk") != UNKNOWN_SK).alias("matched_drivers"),
-        F.count_if(F.col("payment_sk") != UNKNOWN_SK).alias("matched_payments"),
+        F.count_if(F.col("driver_sk") != unknown_sk()).alias("matched_drivers"),
+        F.count_if(F.col("payment_sk") != unknown_sk()).alias("matched_payments"),
     )
     rate = F.try_divide(F.col("matched_drivers") * 100, F.col("total_trips")).cast("double")
     return agg.withColumn("driver_match_rate", rate)
@@ -107,7 +106,7 @@ def revenue_by_payment_channel(grain: DataFrame, silver_payments: DataFrame) ->
         F.lit("no_payment").alias("channel"), "fare_amount")
     return matched.unionByName(unreferenced).groupBy("channel").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.coalesce(round2(F.sum("fare_amount")), ZERO_MONEY).alias("revenue"))
+        F.coalesce(round2(F.sum("fare_amount")), zero_money()).alias("revenue"))
 
 
 # Sketch size for distinct riders: 2^14 buckets, about 0.8% standard error;
@@ -164,7 +163,7 @@ def trip_anomalies(grain: DataFrame) -> DataFrame:
     for i, name in enumerate(ANOMALIES):
         hit = F.coalesce(conds[name], F.lit(False))
         aggs += [F.count_if(hit).alias(f"n{i}"),
-                 F.coalesce(F.sum(F.when(hit, F.col("fare_amount"))), ZERO_MONEY).cast("decimal(20,2)").alias(f"r{i}")]
+                 F.coalesce(F.sum(F.when(hit, F.col("fare_amount"))), zero_money()).cast("decimal(20,2)").alias(f"r{i}")]
     stacked = ", ".join(f"'{name}', n{i}, r{i}" for i, name in enumerate(ANOMALIES))
     return grain.agg(*aggs).select(F.expr(f"stack({len(ANOMALIES)}, {stacked}) AS (anomaly, trips, revenue)"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.columns import (
     UNKNOWN,
-    UNKNOWN_SK,
+    unknown_sk,
     beginning_of_time,
     date_key,
     id_text,
@@ -76,7 +76,7 @@ def current_dimension(history: DataFrame, dim: Dimension) -> DataFrame:
 def unknown_member(spark: SparkSession, dim: Dimension) -> DataFrame:
     """The single Unknown row of a dimension, typed like the dimension's columns."""
     return spark.range(1).select(
-        UNKNOWN_SK.alias(dim.sk),
+        unknown_sk().alias(dim.sk),
         F.lit(UNKNOWN).alias(dim.id),
         *[F.lit(v).cast(t).alias(c) for c, t, v in dim.attributes],
         beginning_of_time().alias(VALID_FROM),

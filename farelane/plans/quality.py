@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import UNKNOWN_SK
+from farelane.functions.columns import unknown_sk
 from farelane.operators.scd2 import VALID_FROM, VALID_TO
 from farelane.plans.silver import Entity
 from farelane.sources.feeds import CHANGE_TIME, arrival_day
@@ -61,9 +61,9 @@ def audit_unknown_members(fact: DataFrame) -> DataFrame:
     """Rows given the Unknown member for customers, drivers and locations."""
     return fact.agg(
         F.count(F.lit(1)).alias("total_trips"),
-        F.count_if(F.col("customer_sk") == UNKNOWN_SK).alias("unknown_customers"),
-        F.count_if(F.col("driver_sk") == UNKNOWN_SK).alias("unknown_drivers"),
-        F.count_if(F.col("location_sk") == UNKNOWN_SK).alias("unknown_locations"),
+        F.count_if(F.col("customer_sk") == unknown_sk()).alias("unknown_customers"),
+        F.count_if(F.col("driver_sk") == unknown_sk()).alias("unknown_drivers"),
+        F.count_if(F.col("location_sk") == unknown_sk()).alias("unknown_locations"),
     )
 
 
@@ -81,7 +81,7 @@ def audit_match_rate(fact: DataFrame) -> DataFrame:
     """Share of trips whose driver was found, in percent to six places."""
     agg = fact.agg(
         F.count(F.lit(1)).alias("total_trips"),
-        F.count_if(F.col("driver_sk").isNotNull() & (F.col("driver_sk") != UNKNOWN_SK)).alias("matched_drivers"),
+        F.count_if(F.col("driver_sk").isNotNull() & (F.col("driver_sk") != unknown_sk())).alias("matched_drivers"),
     )
     pct = F.try_divide((F.col("matched_drivers") * 100).cast("decimal(20,0)"),
                        F.col("total_trips").cast("decimal(20,0)"))

@@ -96,7 +96,11 @@ class Warehouse:
 
 
 class StoredWarehouse(Warehouse):
-    """A warehouse whose tables are read from a ``TableStore`` after ``refresh``."""
+    """A warehouse whose modelled tables are read from a ``TableStore``.
+
+    Reports over stored tables plan in milliseconds and read only the columns
+    they use; the layers below them are not recomputed per report.
+    """
 
     def __init__(self, store: TableStore, feeds: dict[str, DataFrame]):
         super().__init__(feeds)
@@ -106,10 +110,19 @@ class StoredWarehouse(Warehouse):
     def silver_trips(self) -> DataFrame:
         return self.store.read("silver", "trips")
 
+    @cached_property
+    def trip_grain(self) -> DataFrame:
+        if self.store.exists("gold", "trip_grain"):
+            return self.store.read("gold", "trip_grain")
+        return sv.trip_grain(self.silver_trips)
+
     @cached_property
     def histories(self) -> dict[str, DataFrame]:
         return {e.name: self.store.read("history", e.name) for e in sv.ENTITIES}
 
+    def history(self, entity: str) -> DataFrame:
+        return self.histories[entity]
+
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
         return {e.name: self.store.read("gold", gold.DIMENSIONS_BY_ENTITY[e.name].name) for e in sv.ENTITIES}
@@ -122,6 +135,35 @@ class StoredWarehouse(Warehouse):
     def fact(self) -> DataFrame:
         return self.store.read("gold", "fact_trips")
 
+    def versioned(self, backdate_first: bool = True) -> dict[str, DataFrame]:
+        """Versioned dimensions, written on first use and read back afterwards."""
+        suffix = "versions" if backdate_first else "versions_unbackdated"
+        names = {e.name: f"{gold.DIMENSIONS_BY_ENTITY[e.name].name}_{suffix}" for e in sv.ENTITIES}
+        missing = [(gold.versioned_dimension(self.histories[e], gold.DIMENSIONS_BY_ENTITY[e], backdate_first),
+                    "gold", n) for e, n in names.items() if not self.store.exists("gold", n)]
+        self.store.overwrite_all(missing)
+        return {e: self.store.read("gold", n) for e, n in names.items()}
+
+
+def build_gold(store: TableStore, feeds: dict[str, DataFrame]) -> StoredWarehouse:
+    """Write silver trips, the trip grain, histories, dimensions, calendar and fact, layer by layer.
+
+    Tables of one layer do not depend on each other and are written as
+    concurrent jobs; each layer is stored before the next one is planned.
+    """
+    lazy = Warehouse(feeds)
+    store.overwrite_all([(lazy.silver_trips, "silver", "trips")]
+                        + [(lazy.history(e.name), "history", e.name) for e in sv.ENTITIES])
+    stored = StoredWarehouse(store, feeds)
+    layer = [(sv.trip_grain(stored.silver_trips), "gold", "trip_grain"), (gold.dim_date(store.spark), "gold", "dim_date")]
+    for e in sv.ENTITIES:
+        dim = gold.DIMENSIONS_BY_ENTITY[e.name]
+        layer.append((gold.current_dimension(stored.histories[e.name], dim), "gold", dim.name))
+    store.overwrite_all(layer)
+    stored = StoredWarehouse(store, feeds)
+    store.overwrite(gold.fact_trips(stored.trip_grain, stored.dims), "gold", "fact_trips")
+    return StoredWarehouse(store, feeds)
+
 
 def refresh(store: TableStore, bronze: dict[str, DataFrame]) -> StoredWarehouse:
     """Build every layer from bronze tables and run the checks; returns the stored warehouse.
@@ -257,3 +299,14 @@ def reconcile_by_arrival_day(raw_trips: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_grows").over(upto), F.lit(0)).cast("bigint").alias("gold_rows"),
         F.round(F.coalesce(F.sum("_grev").over(upto), zero), 2).cast("decimal(20,2)").alias("gold_revenue"),
     )
+
+
+def refresh_from_landing(spark: SparkSession, landing_root: str, store: TableStore) -> DataFrame:
+    """The whole warehouse from landed CSV files: bronze ingest (all six feeds
+    awaited), then ``refresh``; returns the stored layer reconciliation."""
+    from farelane.streaming.ingest import bronze_table, ingest_feeds
+
+    ingest_feeds(spark, landing_root, store)
+    bronze = {f.entity: bronze_table(store, f.entity) for f in fd.ALL_FEEDS}
+    refresh(store, bronze)
+    return store.read("quality", "reconcile_layers")

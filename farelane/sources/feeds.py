@@ -12,32 +12,44 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+
+_TYPES: dict[str, DataType] = {"bigint": LongType(), "string": StringType(), "timestamp": TimestampType(),
+                               "double": DoubleType()}
+
+
+def _schema(spec: str) -> StructType:
+    """A nullable schema from 'name type, name type, ...' over the four feed types."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 # Declared schemas of the raw feeds, in file column order.
-TRIP_FEED_SCHEMA = StructType.fromDDL(
+TRIP_FEED_SCHEMA = _schema(
     "trip_id bigint, customer_id bigint, driver_id bigint, vehicle_id bigint, "
     "start_location string, payment_method string, payment_ref bigint, "
     "trip_start_time timestamp, trip_end_time timestamp, distance_km double, "
     "fare_amount double, source_file string"
 )
-PAYMENT_FEED_SCHEMA = StructType.fromDDL(
+PAYMENT_FEED_SCHEMA = _schema(
     "payment_id bigint, payment_method string, payment_status string, "
     "last_updated_timestamp timestamp, source_file string"
 )
-CUSTOMER_FEED_SCHEMA = StructType.fromDDL(
+CUSTOMER_FEED_SCHEMA = _schema(
     "customer_id bigint, first_name string, last_name string, email string, "
     "phone_number string, last_updated_timestamp timestamp, source_file string"
 )
-DRIVER_FEED_SCHEMA = StructType.fromDDL(
+DRIVER_FEED_SCHEMA = _schema(
     "driver_id bigint, first_name string, last_name string, phone_number string, "
     "driver_rating double, city string, last_updated_timestamp timestamp, source_file string"
 )
-VEHICLE_FEED_SCHEMA = StructType.fromDDL(
+VEHICLE_FEED_SCHEMA = _schema(
     "vehicle_id bigint, make string, model string, year bigint, "
     "last_updated_timestamp timestamp, source_file string"
 )
-LOCATION_FEED_SCHEMA = StructType.fromDDL(
+LOCATION_FEED_SCHEMA = _schema(
     "location_id bigint, city string, state string, country string, "
     "last_updated_timestamp timestamp, source_file string"
 )

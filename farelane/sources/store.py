@@ -25,6 +25,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Pointers this store wrote; as the only writer it need not read them back.
+        self._known: dict[tuple[str, str], dict] = {}
 
     def base(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -34,6 +36,8 @@ class TableStore:
         return f"{self.root}/_checkpoints/{layer}/{name}"
 
     def _pointer(self, layer: str, name: str) -> dict | None:
+        if (layer, name) in self._known:
+            return self._known[(layer, name)]
         try:
             rows = self.spark.read.parquet(f"{self.base(layer, name)}/{POINTER}").take(1)
         except AnalysisException:
@@ -79,3 +83,14 @@ class TableStore:
             [(location, marker)], "location string, marker string"
         )
         pointer.coalesce(1).write.mode("overwrite").parquet(f"{self.base(layer, name)}/{POINTER}")
+        self._known[(layer, name)] = {"location": location, "marker": marker}
+
+    def overwrite_all(self, tables: list[tuple[DataFrame, str, str]]) -> list[DataFrame]:
+        """Write several independent tables at once, as concurrent Spark jobs."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        if len(tables) <= 1:
+            return [self.overwrite(df, layer, name) for df, layer, name in tables]
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = [pool.submit(self.overwrite, df, layer, name) for df, layer, name in tables]
+            return [f.result() for f in futures]
