@@ -382,6 +382,47 @@ def warehouse_incremental_reconciliation(spark: SparkSession, feeds_dir: str) ->
     return reconcile_by_arrival_day(load_feeds(spark, feeds_dir)["trips"])
 
 
+# ---------------------------------------------------------------- table operators over two loads
+
+SECOND_LOAD_AFTER = "2023-12-31"
+
+
+def _two_loads(spark: SparkSession, feeds_dir: str, entity: str) -> tuple[DataFrame, DataFrame]:
+    """An entity feed split by arrival day into a first and a second load (every row in one of them)."""
+    raw = load_feeds(spark, feeds_dir)[entity]
+    day = fd.arrival_day("source_file")
+    cut = F.lit(SECOND_LOAD_AFTER).cast("date")
+    return raw.where(day <= cut), raw.where(day > cut)
+
+
+def cdc_upsert_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Silver riders from a first load, then the second load upserted with the change-time guard.
+
+    Each load is reduced to its latest row per id; the stored table is
+    replaced only after the merged snapshot is written.
+    """
+    first, second = _two_loads(spark, feeds_dir, "customers")
+    store = _store(spark, "cdc_upsert_customers")
+    e = sv.CUSTOMERS
+    store.overwrite(sv.create_or_upsert(sv.silver_entity(first, e), None, e), "silver", e.name)
+    merged = sv.create_or_upsert(sv.silver_entity(second, e), store.read("silver", e.name), e)
+    return store.overwrite(merged, "silver", e.name)
+
+
+def scd2_snapshot_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rider history from two snapshot runs: silver after the first load, then after the second."""
+    from farelane.operators.scd2 import snapshot
+
+    first, second = _two_loads(spark, feeds_dir, "customers")
+    store = _store(spark, "scd2_snapshot_customers")
+    e = sv.CUSTOMERS
+    silver_1 = store.overwrite(sv.silver_entity(first, e).drop(sv.PROCESSED), "silver", e.name)
+    history_1 = store.overwrite(snapshot(None, silver_1, e.key, fd.CHANGE_TIME), "history", e.name)
+    silver_2 = store.overwrite(sv.cdc_upsert_rows(silver_1, sv.silver_entity(second, e).drop(sv.PROCESSED), e),
+                               "silver", e.name)
+    return store.overwrite(snapshot(history_1, silver_2, e.key, fd.CHANGE_TIME), "history", e.name)
+
+
 # ---------------------------------------------------------------- checks and audits
 
 def check_key_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:

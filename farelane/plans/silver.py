@@ -130,6 +130,11 @@ def create_or_upsert(batch: DataFrame, existing: DataFrame | None, entity: Entit
     return back.select(F.when(keep, F.col("t")).otherwise(F.col("s")).alias("r")).select("r.*")
 
 
+def cdc_upsert_rows(existing: DataFrame, batch: DataFrame, entity: Entity) -> DataFrame:
+    """Upsert one batch of silver rows (one per id) into stored rows, without processing times."""
+    return cdc_upsert(existing, batch.select(*existing.columns), [entity.key], CHANGE_TIME)
+
+
 # ---------------------------------------------------------------- trips
 
 SILVER_TRIP_COLUMNS = [

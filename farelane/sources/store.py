@@ -73,6 +73,14 @@ class TableStore:
         self._set_pointer(layer, name, location, marker)
         return self.spark.read.parquet(location)
 
+    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Add a batch of rows to a table, creating the table on the first batch."""
+        if not self.exists(layer, name):
+            return self.overwrite(df, layer, name)
+        location = self.location(layer, name)
+        df.write.mode("append").parquet(location)
+        return self.spark.read.parquet(location)
+
     def adopt(self, location: str, layer: str, name: str, marker: str | None = None) -> DataFrame:
         """Make an existing folder of Parquet files (e.g. a stream sink) the current table."""
         self._set_pointer(layer, name, location, marker)

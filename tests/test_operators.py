@@ -166,3 +166,23 @@ def test_calendar_has_every_day_and_unknown(spark):
     cal = gold.dim_date(spark)
     assert cal.count() == 7671
     assert cal.where("date_sk = -1").first().calendar_date == dt.date(1900, 1, 1)
+
+
+def test_two_load_upsert_and_snapshot_laws(spark, data_dir):
+    from farelane import jobs
+    from farelane.plans import quality as qa
+
+    sf = f"{data_dir}/odd"
+    upserted = jobs.cdc_upsert_customers(spark, sf)
+    assert upserted.groupBy("customer_id").count().where("count > 1").count() == 0
+    assert upserted.where("customer_id IS NULL").count() == 0
+    history = jobs.scd2_snapshot_customers(spark, sf)
+    r = qa.history_integrity(history, "customer_id", "customers").first()
+    assert (r.multi_open_ids, r.overlapping_pairs, r.empty_versions) == (0, 0, 0)
+    assert r.ids == upserted.count()
+
+
+def test_store_append_adds_rows(spark, store):
+    df = spark.range(3)
+    store.append(df, "bronze", "t")
+    assert store.append(df, "bronze", "t").count() == 6
