@@ -84,6 +84,8 @@ CHANGE_TIME = "last_updated_timestamp"
 
 # CSV options that read back exactly what was written: NULL and '' stay
 # distinct, padding is kept, timestamps keep microseconds and their offset.
+# Files are read line by line, so they split and small files pack into few
+# tasks; readers take ``multi_line=True`` for feeds whose fields hold line breaks.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
@@ -93,7 +95,6 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "escape": '"',
     "quoteAll": "true",
-    "multiLine": "true",
     "encoding": "UTF-8",
 }
 
@@ -109,24 +110,28 @@ def read_feed(spark: SparkSession, feeds_dir: str, feed: Feed) -> DataFrame:
     )
 
 
-def read_csv_feed(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+def read_csv_feed(spark: SparkSession, folder: str, schema: StructType | None = None,
+                  multi_line: bool = False) -> DataFrame:
     """Read a folder of headered CSV files.
 
     With a schema the files are bound to it and a header that does not match
     raises (``enforceSchema`` off). Without one the types are inferred, which
     scans every file once; prefer the declared schemas above.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
+    reader = (spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
+              .option("multiLine", str(multi_line).lower()))
     if schema is None:
         return reader.option("inferSchema", "true").csv(folder)
     return reader.schema(schema).option("enforceSchema", "false").csv(folder)
 
 
-def csv_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+def csv_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None,
+               multi_line: bool = False) -> DataFrame:
     """Stream the CSV files that appear under ``folder`` (any depth) under ``schema``."""
     reader = (
         spark.readStream.options(**CSV_OPTIONS)
         .option("recursiveFileLookup", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("enforceSchema", "false")
         .schema(schema)
     )
