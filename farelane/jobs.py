@@ -359,9 +359,10 @@ def entity_feed_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """
     w = _lazy(spark, feeds_dir)
     store = _store(spark, "entity_feed_audit")
+    entities = (sv.CUSTOMERS, sv.DRIVERS, sv.VEHICLES, sv.LOCATIONS, sv.PAYMENTS)
+    store.overwrite_all([(sv.null_key_rows(w.feeds[e.name], e), "quarantine", e.name) for e in entities])
     out = None
-    for e in (sv.CUSTOMERS, sv.DRIVERS, sv.VEHICLES, sv.LOCATIONS, sv.PAYMENTS):
-        store.overwrite(sv.null_key_rows(w.feeds[e.name], e), "quarantine", e.name)
+    for e in entities:
         one = qa.entity_feed_audit(w.feeds[e.name], e)
         out = one if out is None else out.unionByName(one)
     return out

@@ -156,7 +156,10 @@ def entity_feed_audit(raw: DataFrame, entity: Entity) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
             .agg(F.count_distinct(entity.key).alias("tied_keys")))
     dated = raw.where(key.isNotNull() & ts.isNotNull()).withColumn("_day", arrival_day("source_file"))
-    per_time = dated.groupBy(entity.key, "_day", CHANGE_TIME).agg(F.count(F.lit(1)).alias("_n"))
+    # Pre-aggregate to (id, day, change time) on the map side, then place each id in
+    # one partition: the per-day maximum, the window and the join below reuse it.
+    per_time = (dated.groupBy(entity.key, "_day", CHANGE_TIME).agg(F.count(F.lit(1)).alias("_n"))
+                .repartition(entity.key))
     per_day = per_time.groupBy(entity.key, "_day").agg(F.max(CHANGE_TIME).alias("_day_max"))
     earlier = Window.partitionBy(entity.key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     newest_before = per_day.withColumn("_newest_before", F.max("_day_max").over(earlier)).drop("_day_max")

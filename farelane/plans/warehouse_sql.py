@@ -487,3 +487,140 @@ SQL_BY_JOB = {
     "rejected_stale_updates": REJECTED_STALE_UPDATES_SQL,
     "warehouse_incremental_reconciliation": WAREHOUSE_INCREMENTAL_RECONCILIATION_SQL,
 }
+
+
+# ---------------------------------------------------------------- feed audits, attribution, integrity
+
+FEED_ORDER = (("trip_feed", ["trip_id", "customer_id", "driver_id", "vehicle_id", "start_location", "payment_method",
+                             "payment_ref", "trip_start_time", "trip_end_time", "distance_km", "fare_amount",
+                             "source_file"]),
+              ("payment_feed", ENTITY_SQL["payments"][2]), ("customer_feed", ENTITY_SQL["customers"][2]),
+              ("driver_feed", ENTITY_SQL["drivers"][2]), ("vehicle_feed", ENTITY_SQL["vehicles"][2]),
+              ("location_feed", ENTITY_SQL["locations"][2]))
+
+FEED_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS feed, '{c}' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT({c}) AS null_count, "
+    f"COUNT(DISTINCT {c}) AS distinct_count FROM {t}"
+    for t, cols in FEED_ORDER for c in cols)
+
+
+def entity_feed_audit_sql(entity: str) -> str:
+    """Stale rows by brute force: a newer change time of the same id arrived on an earlier day."""
+    table, key, cols, *_ = ENTITY_SQL[entity]
+    data = ", ".join(c for c in cols if c != "source_file")
+    day_r = ARRIVAL_DAY.replace("source_file", "r.source_file")
+    day_s = ARRIVAL_DAY.replace("source_file", "s.source_file")
+    return f"""
+SELECT '{entity}' AS entity, COUNT(*) AS rows,
+  COUNT(*) FILTER (WHERE {key} IS NULL) AS null_key_rows,
+  COUNT(*) FILTER (WHERE last_updated_timestamp IS NULL) AS null_time_rows,
+  COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {data} FROM {table})) AS repeat_rows,
+  (SELECT COUNT(DISTINCT {key}) FROM (
+     SELECT {key}, last_updated_timestamp FROM (SELECT DISTINCT {data} FROM {table})
+     WHERE {key} IS NOT NULL AND last_updated_timestamp IS NOT NULL
+     GROUP BY 1, 2 HAVING COUNT(*) > 1)) AS tied_keys,
+  (SELECT COUNT(*) FROM {table} r WHERE r.{key} IS NOT NULL AND r.last_updated_timestamp IS NOT NULL
+     AND EXISTS (SELECT 1 FROM {table} s WHERE s.{key} = r.{key}
+                 AND s.last_updated_timestamp > r.last_updated_timestamp AND {day_s} < {day_r})) AS stale_rows
+FROM {table}
+"""
+
+
+ENTITY_FEED_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({entity_feed_audit_sql(e)})" for e in ("customers", "drivers", "vehicles", "locations", "payments"))
+
+TRIP_ENTITY_ID = {
+    "customers": "CAST(t.customer_id AS VARCHAR)",
+    "drivers": "CAST(t.driver_id AS VARCHAR)",
+    "locations": "t.pickup_location_id",
+    "payments": "CAST(t.payment_ref AS VARCHAR)",
+    "vehicles": "CAST(t.vehicle_id AS VARCHAR)",
+}
+
+
+def _late_rows_sql(entity: str) -> str:
+    table, key, *_ = ENTITY_SQL[entity]
+    tid = TRIP_ENTITY_ID[entity]
+    return f"""
+SELECT '{entity}' AS dimension,
+  COUNT(*) FILTER (WHERE {tid} IS NULL) AS null_id_trips,
+  COUNT(*) FILTER (WHERE {tid} IS NOT NULL AND f.id IS NULL) AS missing_trips,
+  COUNT(*) FILTER (WHERE f.id IS NOT NULL AND t.trip_start_time < f.first_seen) AS late_trips,
+  COUNT(*) FILTER (WHERE {tid} IS NOT NULL AND f.id IS NOT NULL
+                   AND NOT COALESCE(t.trip_start_time < f.first_seen, FALSE)) AS on_time_trips
+FROM ({TRIP_GRAIN_SQL}) t
+LEFT JOIN (SELECT CAST({key} AS VARCHAR) AS id, MIN(last_updated_timestamp) AS first_seen FROM {table}
+           WHERE {key} IS NOT NULL GROUP BY 1) f ON {tid} = f.id
+"""
+
+
+LATE_DIMENSION_ROWS_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({_late_rows_sql(e)})" for e in DIMENSION_ENTITIES)
+
+FACT_TRIPS_POINT_IN_TIME_UNBACKDATED_SQL = _fact_sql(lambda e: versioned_dimension_sql(e, False),
+                                                     "CAST(t.payment_ref AS VARCHAR)")
+
+
+def _unknown_sql(entity: str) -> str:
+    sk = DIM_SQL[entity][1]
+    miss = f"{sk} = {UNKNOWN_SK_SQL}"
+    return f"""
+SELECT '{entity}' AS dimension,
+  (SELECT COUNT(*) FROM fw WHERE {miss}) AS unknown_trips_without,
+  (SELECT COALESCE(SUM(fare_amount), 0) FROM fw WHERE {miss}) AS unknown_revenue_without,
+  (SELECT COUNT(*) FROM fb WHERE {miss}) AS unknown_trips_with,
+  (SELECT COALESCE(SUM(fare_amount), 0) FROM fb WHERE {miss}) AS unknown_revenue_with
+"""
+
+
+UNKNOWN_REVENUE_BACKDATING_SQL = (
+    f"WITH fw AS ({FACT_TRIPS_POINT_IN_TIME_UNBACKDATED_SQL}), fb AS ({FACT_TRIPS_POINT_IN_TIME_SQL})\n"
+    + "\nUNION ALL\n".join(_unknown_sql(e) for e in DIMENSION_ENTITIES))
+
+
+def _attribution_sql(entity: str) -> str:
+    sk = DIM_SQL[entity][1]
+    return f"""
+SELECT '{entity}' AS dimension,
+  COUNT(*) FILTER (WHERE v.is_current = FALSE) AS past_version_trips,
+  COALESCE(SUM(f.fare_amount) FILTER (WHERE v.is_current = FALSE), 0) AS past_version_revenue,
+  COUNT(*) FILTER (WHERE v.is_current) AS current_version_trips,
+  COUNT(*) FILTER (WHERE v.{sk} IS NULL) AS unknown_trips
+FROM fb f LEFT JOIN ({versioned_dimension_sql(entity)}) v ON f.{sk} = v.{sk}
+"""
+
+
+HISTORY_VS_CURRENT_ATTRIBUTION_SQL = (
+    f"WITH fb AS ({FACT_TRIPS_POINT_IN_TIME_SQL})\n"
+    + "\nUNION ALL\n".join(_attribution_sql(e) for e in DIMENSION_ENTITIES))
+
+
+def _integrity_sql(entity: str) -> str:
+    _, key, *_ = ENTITY_SQL[entity]
+    return f"""
+WITH h AS (SELECT *, ROW_NUMBER() OVER () AS vid FROM ({history_sql(entity)}))
+SELECT '{entity}' AS history, (SELECT COUNT(*) FROM h) AS versions, (SELECT COUNT(DISTINCT {key}) FROM h) AS ids,
+  (SELECT COUNT(*) FROM (SELECT {key} FROM h WHERE valid_to IS NULL GROUP BY 1 HAVING COUNT(*) > 1)) AS multi_open_ids,
+  (SELECT COUNT(*) FROM h a JOIN h b ON a.{key} = b.{key} AND a.vid < b.vid
+     WHERE a.valid_from IS NOT NULL AND b.valid_from IS NOT NULL
+       AND a.valid_from < COALESCE(b.valid_to, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+       AND b.valid_from < COALESCE(a.valid_to, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+       AND COALESCE(a.valid_to > a.valid_from, TRUE) AND COALESCE(b.valid_to > b.valid_from, TRUE)) AS overlapping_pairs,
+  (SELECT COUNT(*) FROM h WHERE valid_to <= valid_from) AS empty_versions
+"""
+
+
+HISTORY_INTEGRITY_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({_integrity_sql(e)})" for e in DIMENSION_ENTITIES)
+
+DIM_KEY_COLLISIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS dimension, {DIM_SQL[e][1]} AS sk, COUNT(*) AS id_count FROM ({dimension_sql(e)}) "
+    f"GROUP BY 2 HAVING COUNT(*) > 1" for e in DIMENSION_ENTITIES)
+
+SQL_BY_JOB.update({
+    "feed_profile": FEED_PROFILE_SQL,
+    "entity_feed_audit": ENTITY_FEED_AUDIT_SQL,
+    "late_dimension_rows": LATE_DIMENSION_ROWS_SQL,
+    "unknown_revenue_backdating": UNKNOWN_REVENUE_BACKDATING_SQL,
+    "history_vs_current_attribution": HISTORY_VS_CURRENT_ATTRIBUTION_SQL,
+    "history_integrity": HISTORY_INTEGRITY_SQL,
+    "dim_key_collisions": DIM_KEY_COLLISIONS_SQL,
+})
