@@ -169,36 +169,35 @@ def refresh(store: TableStore, bronze: dict[str, DataFrame]) -> StoredWarehouse:
     """Build every layer from bronze tables and run the checks; returns the stored warehouse.
 
     Layers are written in order (silver, history, dimensions and calendar,
-    fact, checks); each write completes before the next layer is planned, and
-    later layers read the stored tables.
+    fact, checks); each layer is complete before the next is planned, later
+    layers read the stored tables, and the tables within a layer are written
+    as concurrent jobs.
     """
     spark = store.spark
     use_utc(spark)
     lazy = Warehouse(bronze)
+    silver_layer = [(lazy.silver_trips, "silver", "trips")]
     for e in sv.ENTITIES:
-        batch = lazy.silver(e.name)
         existing = store.read("silver", e.name) if store.exists("silver", e.name) else None
-        store.overwrite(sv.create_or_upsert(batch, existing, e), "silver", e.name)
-        store.overwrite(sv.null_key_rows(bronze[e.name], e), "quarantine", e.name)
-    store.overwrite(lazy.silver_trips, "silver", "trips")
-    for e in sv.ENTITIES:
-        store.overwrite(lazy.history(e.name), "history", e.name)
+        silver_layer.append((sv.create_or_upsert(lazy.silver(e.name), existing, e), "silver", e.name))
+        silver_layer.append((sv.null_key_rows(bronze[e.name], e), "quarantine", e.name))
+    store.overwrite_all(silver_layer)
+    store.overwrite_all([(lazy.history(e.name), "history", e.name) for e in sv.ENTITIES])
     stored = StoredWarehouse(store, bronze)
+    gold_layer = [(gold.dim_date(spark), "gold", "dim_date"), (sv.trip_grain(stored.silver_trips), "gold", "trip_grain")]
     for e in sv.ENTITIES:
         dim = gold.DIMENSIONS_BY_ENTITY[e.name]
-        store.overwrite(gold.current_dimension(stored.histories[e.name], dim), "gold", dim.name)
-    store.overwrite(gold.dim_date(spark), "gold", "dim_date")
+        gold_layer.append((gold.current_dimension(stored.histories[e.name], dim), "gold", dim.name))
+    store.overwrite_all(gold_layer)
     stored = StoredWarehouse(store, bronze)
-    grain = sv.trip_grain(stored.silver_trips)
-    store.overwrite(gold.fact_trips(grain, stored.dims), "gold", "fact_trips")
+    store.overwrite(gold.fact_trips(stored.trip_grain, stored.dims), "gold", "fact_trips")
     stored = StoredWarehouse(store, bronze)
     run_checks(store, stored)
-    store.overwrite(qa.reconcile_layers(stored.silver_trips, stored.fact), "quality", "reconcile_layers")
     return stored
 
 
 def run_checks(store: TableStore, w: Warehouse) -> None:
-    """Write the constraint checks, declared tests and audits of the gold tables."""
+    """Write the constraint checks, declared tests, audits and layer reconciliation of the gold tables."""
     fact = w.fact
     checks = {
         "check_key_counts": qa.check_key_counts(fact),
@@ -213,9 +212,9 @@ def run_checks(store: TableStore, w: Warehouse) -> None:
         "expect_not_null": qa.expect_not_null(fact),
         "expect_relationship": qa.expect_relationship(fact, w.relationship_parents()),
         "kpi_summary": an.kpi_summary(fact),
+        "reconcile_layers": qa.reconcile_layers(w.silver_trips, fact),
     }
-    for name, df in checks.items():
-        store.overwrite(df, "quality", name)
+    store.overwrite_all([(df, "quality", name) for name, df in checks.items()])
 
 
 # ---------------------------------------------------------------- daily path
