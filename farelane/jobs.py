@@ -342,6 +342,12 @@ def payment_incremental_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame
     return _incremental(spark, feeds_dir, "payments")
 
 
+def payment_status_transitions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per arrival day, payments whose stored status moved from one value to another in silver."""
+    w = _lazy(spark, feeds_dir)
+    return hs.status_transitions(w.feeds["payments"], sv.PAYMENTS, "payment_status")
+
+
 def rejected_stale_updates(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per entity feed: rows set aside, superseded within a day, rejected as stale, and applied."""
     w = _lazy(spark, feeds_dir)

@@ -10,7 +10,7 @@ run is a replay whose stored table is the previous silver table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.operators import replay as rp
@@ -91,3 +91,21 @@ def upsert_outcomes(raw: DataFrame, entity: Entity) -> DataFrame:
         F.count_if(kept & ~F.col(rp.APPLIED)).alias("rejected_rows"),
         F.count_if(kept & F.col(rp.APPLIED)).alias("applied_rows"),
     ).select(F.lit(entity.name).alias("entity"), "*")
+
+
+def status_transitions(raw: DataFrame, entity: Entity, column: str) -> DataFrame:
+    """Per arrival day, ids whose stored ``column`` changed from one value to another.
+
+    The rows the day-by-day upsert applied, in day order per id, give the
+    stored value before and after each day; a day that rewrites the same value
+    is not a transition, and a first insert has no value before. The window
+    holds at most one row per id and arrival day.
+    """
+    by_day = Window.partitionBy(entity.key).orderBy(DAY)
+    applied = (replayed(raw, entity).where(F.col(rp.APPLIED)).select(entity.key, DAY, column)
+               .withColumn("_nth", F.row_number().over(by_day))
+               .withColumn("_before", F.lag(column).over(by_day)))
+    moved = applied.where((F.col("_nth") > 1) & ~F.col("_before").eqNullSafe(F.col(column)))
+    return (moved.groupBy(F.col(DAY).alias("arrival_date"), F.col("_before").alias(f"from_{column}"),
+                          F.col(column).alias(f"to_{column}"))
+            .agg(F.count(F.lit(1)).alias("ids")))

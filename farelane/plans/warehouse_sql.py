@@ -624,3 +624,17 @@ SQL_BY_JOB.update({
     "history_integrity": HISTORY_INTEGRITY_SQL,
     "dim_key_collisions": DIM_KEY_COLLISIONS_SQL,
 })
+
+
+PAYMENT_STATUS_TRANSITIONS_SQL = _walk_sql("payments") + """
+, applied AS (
+  SELECT d.payment_id, d.arrival_day, d.payment_status,
+         ROW_NUMBER() OVER (PARTITION BY d.payment_id ORDER BY d.j) AS nth,
+         LAG(d.payment_status) OVER (PARTITION BY d.payment_id ORDER BY d.j) AS before
+  FROM dayrows d JOIN walk w ON d.payment_id = w.k AND d.j = w.j WHERE w.applied)
+SELECT arrival_day AS arrival_date, before AS from_payment_status, payment_status AS to_payment_status,
+       COUNT(*) AS ids
+FROM applied WHERE nth > 1 AND before IS DISTINCT FROM payment_status GROUP BY 1, 2, 3
+"""
+
+SQL_BY_JOB["payment_status_transitions"] = PAYMENT_STATUS_TRANSITIONS_SQL

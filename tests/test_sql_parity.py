@@ -12,7 +12,8 @@ CORE = ["trip_grain", "silver_customers", "silver_payments", "silver_customers_i
         "payment_history", "vehicle_history", "dim_driver", "fact_trips", "fact_trips_point_in_time",
         "revenue_by_make", "rejected_stale_updates", "trip_quarantine", "warehouse_incremental_reconciliation",
         "dedup_composite_key", "expect_relationship", "feed_profile", "entity_feed_audit", "late_dimension_rows",
-        "unknown_revenue_backdating", "history_vs_current_attribution", "history_integrity", "dim_key_collisions"]
+        "unknown_revenue_backdating", "history_vs_current_attribution", "history_integrity", "dim_key_collisions",
+        "payment_status_transitions"]
 
 
 def _check(spark, folder, name):
