@@ -1,24 +1,26 @@
 """Latest row per key.
 
-The newest row per key is the maximum of a struct whose leading fields are
-the ordering columns (struct comparison is field by field, NULL lowest) and
-whose remaining fields are the rest of the row, so remaining ties are broken
-by the row's own values and the result is deterministic.
-
-Written as a grouped ``max`` rather than ``row_number() over (...)``: the
-aggregate is computed partially on the map side before the shuffle, so a key
-holding a large share of the rows is reduced to one row per map task before it
-reaches a single reducer.
+The newest row per key is the first by the ordering columns, descending with
+NULL lowest, then by the rest of the row, so remaining ties are broken by the
+row's own values and the result is deterministic.
+
+Written as ``row_number() ... = 1``, which Spark plans as a window-group limit
+on both sides of the shuffle: each map task keeps only its top row per key
+before rows are exchanged, so a key holding a large share of the rows reaches
+its reducer as one row per map task. When the number of rows per key is wanted
+too, a grouped ``max`` of a struct (ordering fields first) does the same work
+with a partial aggregate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PACKED = "_latest"
+RANK = "_rank"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -31,11 +33,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    aggs = [F.max(F.struct(*order, *rest)).alias(PACKED)]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    extra = [count_as] if count_as else []
-    return df.groupBy(*keys).agg(*aggs).select(*keys, f"{PACKED}.*", *extra).select(*df.columns, *extra)
+    if not count_as:
+        ranking = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in (*order, *rest)])
+        return df.withColumn(RANK, F.row_number().over(ranking)).where(F.col(RANK) == 1).drop(RANK)
+    packed = F.max(F.struct(*order, *rest)).alias(PACKED)
+    counted = df.groupBy(*keys).agg(packed, F.count(F.lit(1)).alias(count_as))
+    return counted.select(*keys, f"{PACKED}.*", count_as).select(*df.columns, count_as)
 
 
 def latest_row_order(columns: Sequence[str], key: str, change_time: str, source: str = "source_file") -> list[str]:

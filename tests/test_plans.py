@@ -29,3 +29,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     plan = w.silver_trips.select("trip_id", "fare_amount")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(trip_id)]" in plan
     assert "ReadSchema: struct<trip_id:bigint,fare_amount:double>" in plan
+
+
+def test_latest_row_limits_before_the_shuffle(spark, data_dir):
+    w = Warehouse.from_dir(spark, f"{data_dir}/sf0.001")
+    plan = _plan(w.trip_grain)
+    exchange = plan.index("Exchange hashpartitioning(trip_id")
+    assert "WindowGroupLimit" in plan[exchange:], "no map-side limit below the shuffle"
