@@ -495,7 +495,68 @@ def expect_relationship(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return qa.expect_relationship(w.fact, w.relationship_parents())
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "an", "at", "gold", "hs", "qa", "sv", "fd", "StoredWarehouse", "Warehouse", "load_feeds",
-    "build_gold", "forget_warehouses",
-    "reconcile_by_arrival_day", "new_run_dir", "use_utc", "TableStore", "annotations")]
+# Every job of this module, each a function of (spark, feeds_dir).
+JOBS = (
+    "kpi_summary",
+    "top_customers",
+    "peak_hour",
+    "revenue_by_make",
+    "integrity_summary",
+    "daily_revenue_by_location",
+    "monthly_revenue_trend",
+    "driver_summary",
+    "revenue_by_payment_channel",
+    "approx_distinct_riders_daily",
+    "approx_fare_quantiles",
+    "trip_anomalies",
+    "late_trip_arrivals",
+    "fact_trips",
+    "fact_trips_point_in_time",
+    "dim_customers",
+    "dim_driver",
+    "dim_locations",
+    "dim_payments",
+    "dim_vehicles",
+    "dim_date",
+    "dim_key_collisions",
+    "customer_history",
+    "driver_history",
+    "location_history",
+    "payment_history",
+    "vehicle_history",
+    "history_integrity",
+    "unknown_revenue_backdating",
+    "history_vs_current_attribution",
+    "late_dimension_rows",
+    "silver_customers",
+    "silver_drivers",
+    "silver_locations",
+    "silver_payments",
+    "silver_vehicles",
+    "silver_trips",
+    "trip_grain",
+    "trip_quarantine",
+    "customer_contact_clean",
+    "dedup_composite_key",
+    "silver_customers_incremental",
+    "payment_incremental_upsert",
+    "payment_status_transitions",
+    "rejected_stale_updates",
+    "entity_feed_audit",
+    "feed_profile",
+    "warehouse_incremental_reconciliation",
+    "cdc_upsert_customers",
+    "scd2_snapshot_customers",
+    "check_key_counts",
+    "check_required",
+    "check_orphans",
+    "check_non_negative",
+    "audit_duplicates",
+    "audit_unknown_members",
+    "audit_null_keys",
+    "audit_match_rate",
+    "reconcile_layers",
+    "expect_unique",
+    "expect_not_null",
+    "expect_relationship",
+)

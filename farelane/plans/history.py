@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators import replay as rp
 from farelane.operators.scd2 import HISTORY_COLUMNS, with_version_id
-from farelane.plans.silver import PROCESSED, Entity, stamp
+from farelane.plans.silver import PROCESSED, Entity
 from farelane.sources.feeds import CHANGE_TIME, arrival_day
 
 DAY = rp.DAY
