@@ -186,3 +186,26 @@ def test_store_append_adds_rows(spark, store):
     df = spark.range(3)
     store.append(df, "bronze", "t")
     assert store.append(df, "bronze", "t").count() == 6
+
+
+def test_real_feed_in_chunks_equals_one_pass(spark, data_dir, store):
+    """The payment feed applied in four runs of arrival days gives the one-pass silver and history."""
+    from farelane.plans.warehouse import apply_days, load_feeds
+
+    raw = load_feeds(spark, f"{data_dir}/sf0.001")["payments"]
+    dated = hs.with_arrival_day(raw)
+    cuts = ["2023-06-30", "2023-12-31", "2024-06-30"]
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        chunk = dated
+        if lo:
+            chunk = chunk.where(F.col(hs.DAY) > F.lit(lo).cast("date"))
+        if hi:
+            chunk = chunk.where(F.col(hs.DAY) <= F.lit(hi).cast("date"))
+        apply_days(store, sv.PAYMENTS, chunk.drop(hs.DAY))
+    silver, history = store.read("silver", "payments"), store.read("history", "payments")
+    cols = [c for c in silver.columns if c != "processed_timestamp"]
+    one_silver = hs.incremental_silver(raw, sv.PAYMENTS).select(*cols)
+    one_history = hs.history(raw, sv.PAYMENTS).select(*history.columns)
+    assert silver.count() == one_silver.count() and silver.select(*cols).exceptAll(one_silver).count() == 0
+    assert history.count() == one_history.count() and history.exceptAll(one_history).count() == 0
