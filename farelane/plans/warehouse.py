@@ -149,13 +149,15 @@ def build_gold(store: TableStore, feeds: dict[str, DataFrame]) -> StoredWarehous
     """Write silver trips, the trip grain, histories, dimensions, calendar and fact, layer by layer.
 
     Tables of one layer do not depend on each other and are written as
-    concurrent jobs; each layer is stored before the next one is planned.
+    concurrent jobs; each layer is stored before the next one is planned. The
+    trip grain and calendar need no history, so they go with the first layer.
     """
     lazy = Warehouse(feeds)
-    store.overwrite_all([(lazy.silver_trips, "silver", "trips")]
+    store.overwrite_all([(lazy.silver_trips, "silver", "trips"), (lazy.trip_grain, "gold", "trip_grain"),
+                         (gold.dim_date(store.spark), "gold", "dim_date")]
                         + [(lazy.history(e.name), "history", e.name) for e in sv.ENTITIES])
     stored = StoredWarehouse(store, feeds)
-    layer = [(sv.trip_grain(stored.silver_trips), "gold", "trip_grain"), (gold.dim_date(store.spark), "gold", "dim_date")]
+    layer = []
     for e in sv.ENTITIES:
         dim = gold.DIMENSIONS_BY_ENTITY[e.name]
         layer.append((gold.current_dimension(stored.histories[e.name], dim), "gold", dim.name))
