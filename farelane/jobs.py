@@ -221,6 +221,12 @@ def vehicle_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _history(spark, feeds_dir, "vehicles")
 
 
+def driver_rating_drift(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per driver: versions, first and latest rating, and how often the rating changed in history."""
+    w = _wh(spark, feeds_dir)
+    return hs.attribute_drift(w.histories["drivers"], "driver_id", "driver_rating")
+
+
 def history_integrity(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Checks of the five histories: open versions, overlaps and empty intervals."""
     w = _wh(spark, feeds_dir)
@@ -497,6 +503,7 @@ def expect_relationship(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # Every job of this module, each a function of (spark, feeds_dir).
 JOBS = (
+    "driver_rating_drift",
     "kpi_summary",
     "top_customers",
     "peak_hour",

@@ -109,3 +109,27 @@ def status_transitions(raw: DataFrame, entity: Entity, column: str) -> DataFrame
     return (moved.groupBy(F.col(DAY).alias("arrival_date"), F.col("_before").alias(f"from_{column}"),
                           F.col(column).alias(f"to_{column}"))
             .agg(F.count(F.lit(1)).alias("ids")))
+
+
+def attribute_drift(versions: DataFrame, key: str, column: str) -> DataFrame:
+    """Per id: versions, the attribute's first and latest value, and how often it changed between versions.
+
+    Versions are ordered by start (a NULL start only occurs on an id's sole
+    version); the window holds one id's versions, at most one per arrival day.
+    """
+    ordered = Window.partitionBy(key).orderBy(F.col("valid_from").asc_nulls_first())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    v = versions.select(
+        key, column,
+        F.first(column).over(whole).alias("_first"),
+        F.last(column).over(whole).alias("_last"),
+        F.row_number().over(ordered).alias("_nth"),
+        F.lag(column).over(ordered).alias("_before"),
+    )
+    changed = (F.col("_nth") > 1) & ~F.col("_before").eqNullSafe(F.col(column))
+    return v.groupBy(key).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.max("_first").alias(f"first_{column}"),
+        F.max("_last").alias(f"latest_{column}"),
+        F.count_if(changed).alias(f"{column}_changes"),
+    )

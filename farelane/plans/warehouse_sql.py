@@ -638,3 +638,20 @@ FROM applied WHERE nth > 1 AND before IS DISTINCT FROM payment_status GROUP BY 1
 """
 
 SQL_BY_JOB["payment_status_transitions"] = PAYMENT_STATUS_TRANSITIONS_SQL
+
+
+DRIVER_RATING_DRIFT_SQL = f"""
+WITH v AS (
+  SELECT driver_id, driver_rating,
+         FIRST_VALUE(driver_rating) OVER w AS first_r, LAST_VALUE(driver_rating) OVER w AS last_r,
+         ROW_NUMBER() OVER (PARTITION BY driver_id ORDER BY valid_from ASC NULLS FIRST) AS nth,
+         LAG(driver_rating) OVER (PARTITION BY driver_id ORDER BY valid_from ASC NULLS FIRST) AS before
+  FROM ({history_sql('drivers')}) h
+  WINDOW w AS (PARTITION BY driver_id ORDER BY valid_from ASC NULLS FIRST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT driver_id, COUNT(*) AS versions, MAX(first_r) AS first_driver_rating, MAX(last_r) AS latest_driver_rating,
+       COUNT(*) FILTER (WHERE nth > 1 AND before IS DISTINCT FROM driver_rating) AS driver_rating_changes
+FROM v GROUP BY driver_id
+"""
+
+SQL_BY_JOB["driver_rating_drift"] = DRIVER_RATING_DRIFT_SQL
