@@ -105,6 +105,11 @@ def revenue_by_payment_channel(spark: SparkSession, feeds_dir: str) -> DataFrame
     return an.revenue_by_payment_channel(w.trip_grain, w.silver("payments"))
 
 
+def rider_activity_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Riders per month by trips taken that month (1, 2-5, 6-20, over 20)."""
+    return an.rider_activity_segments(_wh(spark, feeds_dir).fact)
+
+
 def approx_distinct_riders_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Distinct riders per day from a HyperLogLog sketch, exact trip counts."""
     return an.approx_distinct_riders_daily(_lazy(spark, feeds_dir).trip_grain)
@@ -503,6 +508,7 @@ def expect_relationship(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # Every job of this module, each a function of (spark, feeds_dir).
 JOBS = (
+    "rider_activity_segments",
     "driver_rating_drift",
     "kpi_summary",
     "top_customers",

@@ -179,3 +179,26 @@ def late_trip_arrivals(raw_trips: DataFrame, late_after_days: int = LATE_AFTER_D
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(lag > late_after_days).alias("late_rows"),
                  F.max(lag).alias("max_lag_days")))
+
+
+# Monthly activity segments: (label, fewest trips, most trips or None for no bound).
+ACTIVITY_SEGMENTS = (("1", 1, 1), ("2-5", 2, 5), ("6-20", 6, 20), ("over 20", 21, None))
+
+
+def rider_activity_segments(fact: DataFrame) -> DataFrame:
+    """Riders per month by how many trips they took that month; the Unknown rider counts as one.
+
+    Trips are counted per (rider key, month) first, with a partial aggregate
+    before the shuffle, so a rider with a large share of all trips is one row
+    per map task; riders are then counted per month and segment. Trips with a
+    NULL start have no month and are left out.
+    """
+    dated = fact.where(F.col("trip_start_time").isNotNull()).select(
+        "customer_sk", F.year("trip_start_time").alias("year"), F.month("trip_start_time").alias("month"))
+    per_rider = dated.groupBy("customer_sk", "year", "month").agg(F.count(F.lit(1)).alias("trips"))
+    segment = None
+    for label, low, high in ACTIVITY_SEGMENTS:
+        cond = F.col("trips") >= low if high is None else F.col("trips").between(low, high)
+        segment = F.when(cond, label) if segment is None else segment.when(cond, label)
+    return (per_rider.groupBy("year", "month", segment.alias("segment"))
+            .agg(F.count(F.lit(1)).alias("riders"), F.sum("trips").alias("trips")))

@@ -655,3 +655,18 @@ FROM v GROUP BY driver_id
 """
 
 SQL_BY_JOB["driver_rating_drift"] = DRIVER_RATING_DRIFT_SQL
+
+
+RIDER_ACTIVITY_SEGMENTS_SQL = f"""
+WITH r AS (
+  SELECT customer_sk, CAST(year(timezone('UTC', trip_start_time)) AS INTEGER) AS year,
+         CAST(month(timezone('UTC', trip_start_time)) AS INTEGER) AS month, COUNT(*) AS trips
+  FROM ({FACT_TRIPS_SQL}) f WHERE trip_start_time IS NOT NULL GROUP BY 1, 2, 3)
+SELECT year, month,
+       CASE WHEN trips = 1 THEN '1' WHEN trips <= 5 THEN '2-5' WHEN trips <= 20 THEN '6-20' ELSE 'over 20' END
+         AS segment,
+       COUNT(*) AS riders, SUM(trips) AS trips
+FROM r GROUP BY 1, 2, 3
+"""
+
+SQL_BY_JOB["rider_activity_segments"] = RIDER_ACTIVITY_SEGMENTS_SQL
