@@ -259,12 +259,6 @@ def apply_days(store: TableStore, entity: sv.Entity, raw: DataFrame,
     return silver_out, history_out
 
 
-def arrival_days(raw: DataFrame) -> list[str]:
-    """The distinct arrival days of a feed, in order (one small value per day)."""
-    days = hs.with_arrival_day(raw).select(hs.DAY).distinct().orderBy(hs.DAY)
-    return [str(r[0]) for r in days.collect()]
-
-
 def reconcile_by_arrival_day(raw_trips: DataFrame) -> DataFrame:
     """Silver and gold row counts and revenue after each arrival day, as a day-by-day refresh reports them.
 
