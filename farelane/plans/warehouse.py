@@ -259,6 +259,35 @@ def apply_days(store: TableStore, entity: sv.Entity, raw: DataFrame,
     return silver_out, history_out
 
 
+def refresh_arrived(store: TableStore, arrived: dict[str, DataFrame]) -> DataFrame:
+    """Apply newly arrived rows of every feed to a stored warehouse and rebuild gold.
+
+    Entity feeds go through ``apply_days`` (silver and history, resuming after
+    the last applied day); trip rows are appended to silver trips; the trip
+    grain, dimensions and fact are then rebuilt from the stored tables and the
+    checks rerun. Returns the layer reconciliation after this refresh. Call it
+    once per arrival day (or per run of days) in day order.
+    """
+    spark = store.spark
+    use_utc(spark)
+    for e in sv.ENTITIES:
+        apply_days(store, e, arrived[e.name])
+    store.append(sv.silver_trips(arrived["trips"]), "silver", "trips")
+    stored = StoredWarehouse(store, arrived)
+    layer = [(sv.trip_grain(stored.silver_trips), "gold", "trip_grain")]
+    if not store.exists("gold", "dim_date"):
+        layer.append((gold.dim_date(spark), "gold", "dim_date"))
+    for e in sv.ENTITIES:
+        dim = gold.DIMENSIONS_BY_ENTITY[e.name]
+        layer.append((gold.current_dimension(stored.histories[e.name], dim), "gold", dim.name))
+    store.overwrite_all(layer)
+    stored = StoredWarehouse(store, arrived)
+    store.overwrite(gold.fact_trips(stored.trip_grain, stored.dims), "gold", "fact_trips")
+    stored = StoredWarehouse(store, arrived)
+    run_checks(store, stored)
+    return store.read("quality", "reconcile_layers")
+
+
 def reconcile_by_arrival_day(raw_trips: DataFrame) -> DataFrame:
     """Silver and gold row counts and revenue after each arrival day, as a day-by-day refresh reports them.
 
