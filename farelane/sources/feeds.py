@@ -86,6 +86,7 @@ CHANGE_TIME = "last_updated_timestamp"
 # distinct, padding is kept, timestamps keep microseconds and their offset.
 # Files are read line by line, so they split and small files pack into few
 # tasks; readers take ``multi_line=True`` for feeds whose fields hold line breaks.
+# A field whose whole text is the NULL marker \N reads back as NULL.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
