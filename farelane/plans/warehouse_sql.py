@@ -95,13 +95,13 @@ def _latest_order(cols: list[str], key: str) -> str:
     return ", ".join(f"{c} DESC NULLS LAST" for c in ["last_updated_timestamp", "source_file", *rest])
 
 
-def silver_entity_sql(entity: str) -> str:
-    """Batch silver: latest feed row per id, cleaned; processing time left out."""
+def silver_entity_sql(entity: str, where: str = "TRUE") -> str:
+    """Batch silver: latest feed row per id (of the rows meeting ``where``), cleaned; processing time left out."""
     table, key, cols, clean, *_ = ENTITY_SQL[entity]
     return f"""
 SELECT {clean} FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY {_latest_order(cols, key)}) AS rn
-  FROM {table} WHERE {key} IS NOT NULL) WHERE rn = 1
+  FROM {table} WHERE {key} IS NOT NULL AND ({where})) WHERE rn = 1
 """
 
 
@@ -670,3 +670,40 @@ FROM r GROUP BY 1, 2, 3
 """
 
 SQL_BY_JOB["rider_activity_segments"] = RIDER_ACTIVITY_SEGMENTS_SQL
+
+
+# Two loads of the rider feed: arrival days up to the cut, then the rest.
+SECOND_LOAD_AFTER = "2023-12-31"
+_FIRST_LOAD = f"{ARRIVAL_DAY} <= DATE '{SECOND_LOAD_AFTER}'"
+_SECOND_LOAD = f"{ARRIVAL_DAY} > DATE '{SECOND_LOAD_AFTER}'"
+_TWO_LOADS = f"""
+WITH t AS ({silver_entity_sql('customers', _FIRST_LOAD)}),
+s AS ({silver_entity_sql('customers', _SECOND_LOAD)}),
+pick AS (
+  SELECT COALESCE(t.customer_id, s.customer_id) AS id,
+         t.customer_id IS NULL OR (s.customer_id IS NOT NULL
+           AND COALESCE(s.last_updated_timestamp >= t.last_updated_timestamp, FALSE)) AS take_s
+  FROM t FULL OUTER JOIN s ON t.customer_id = s.customer_id),
+u AS (
+  SELECT s.* FROM s JOIN pick ON s.customer_id = pick.id WHERE take_s
+  UNION ALL
+  SELECT t.* FROM t JOIN pick ON t.customer_id = pick.id WHERE NOT take_s)"""
+
+CDC_UPSERT_CUSTOMERS_SQL = _TWO_LOADS + "\nSELECT * FROM u\n"
+
+_VERSION_TEXT = ("CAST(customer_id AS VARCHAR) || '|' || COALESCE(strftime(timezone('UTC', valid_from), "
+                 "'%Y-%m-%d %H:%M:%S'), '')")
+SCD2_SNAPSHOT_CUSTOMERS_SQL = _TWO_LOADS + f""",
+h1 AS (SELECT t.*, last_updated_timestamp AS valid_from FROM t),
+v AS (
+  SELECT h1.*, CASE WHEN u.last_updated_timestamp > h1.valid_from THEN u.last_updated_timestamp END AS valid_to
+  FROM h1 LEFT JOIN u ON h1.customer_id = u.customer_id
+  UNION ALL
+  SELECT u.*, u.last_updated_timestamp AS valid_from, CAST(NULL AS TIMESTAMPTZ) AS valid_to
+  FROM u LEFT JOIN h1 ON u.customer_id = h1.customer_id
+  WHERE h1.customer_id IS NULL OR COALESCE(u.last_updated_timestamp > h1.valid_from, FALSE))
+SELECT *, {_VERSION_TEXT} AS version_id FROM v
+"""
+
+SQL_BY_JOB["cdc_upsert_customers"] = CDC_UPSERT_CUSTOMERS_SQL
+SQL_BY_JOB["scd2_snapshot_customers"] = SCD2_SNAPSHOT_CUSTOMERS_SQL

@@ -13,7 +13,8 @@ CORE = ["trip_grain", "silver_customers", "silver_payments", "silver_customers_i
         "revenue_by_make", "rejected_stale_updates", "trip_quarantine", "warehouse_incremental_reconciliation",
         "dedup_composite_key", "expect_relationship", "feed_profile", "entity_feed_audit", "late_dimension_rows",
         "unknown_revenue_backdating", "history_vs_current_attribution", "history_integrity", "dim_key_collisions",
-        "payment_status_transitions", "driver_rating_drift", "rider_activity_segments"]
+        "payment_status_transitions", "driver_rating_drift", "rider_activity_segments",
+        "cdc_upsert_customers", "scd2_snapshot_customers"]
 
 
 def _check(spark, folder, name):
