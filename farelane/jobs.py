@@ -122,6 +122,11 @@ def approx_fare_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return an.approx_fare_quantiles(_lazy(spark, feeds_dir).trip_grain)
 
 
+def fare_per_km_outliers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per pickup location, trips whose fare per kilometre is outside the location's 1st-99th percentile band."""
+    return an.fare_per_km_outliers(_lazy(spark, feeds_dir).trip_grain)
+
+
 def trip_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Trips with implausible times, distances or fares, and their revenue."""
     return an.trip_anomalies(_lazy(spark, feeds_dir).trip_grain)
@@ -506,6 +511,7 @@ def expect_relationship(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # Every job of this module, each a function of (spark, feeds_dir).
 JOBS = (
+    "fare_per_km_outliers",
     "rider_activity_segments",
     "driver_rating_drift",
     "kpi_summary",

@@ -202,3 +202,32 @@ def rider_activity_segments(fact: DataFrame) -> DataFrame:
         segment = F.when(cond, label) if segment is None else segment.when(cond, label)
     return (per_rider.groupBy("year", "month", segment.alias("segment"))
             .agg(F.count(F.lit(1)).alias("riders"), F.sum("trips").alias("trips")))
+
+
+# Band of usual fare per kilometre at a pickup location: its 1st to 99th percentile.
+FARE_PER_KM_BAND = (0.01, 0.99)
+
+
+def fare_per_km_outliers(grain: DataFrame, band: tuple[float, float] = FARE_PER_KM_BAND,
+                         accuracy: int = FARE_QUANTILE_ACCURACY) -> DataFrame:
+    """Per pickup location: trips whose fare per kilometre lies outside the location's usual band.
+
+    Only trips with a fare and a positive distance have a fare per kilometre.
+    The band's bounds come from a mergeable quantile sketch per location
+    (exact for locations with up to 100 such trips); the bounds table has one
+    row per location and is joined back to the trips by location.
+    """
+    priced = (grain.where(F.col("fare_amount").isNotNull() & (F.col("distance_km") > 0))
+              .select("pickup_location_id", "fare_amount",
+                      (F.col("fare_amount").cast("double") / F.col("distance_km").cast("double")).alias("_per_km")))
+    bounds = (priced.groupBy("pickup_location_id")
+              .agg(F.percentile_approx("_per_km", list(band), accuracy).alias("_b"))
+              .select("pickup_location_id", F.col("_b")[0].alias("low_per_km"), F.col("_b")[1].alias("high_per_km")))
+    joined = priced.join(bounds, priced["pickup_location_id"].eqNullSafe(bounds["pickup_location_id"]), "inner") \
+        .drop(bounds["pickup_location_id"])
+    outside = (F.col("_per_km") < F.col("low_per_km")) | (F.col("_per_km") > F.col("high_per_km"))
+    return joined.groupBy("pickup_location_id", "low_per_km", "high_per_km").agg(
+        F.count(F.lit(1)).alias("priced_trips"),
+        F.count_if(outside).alias("outlier_trips"),
+        F.coalesce(F.sum(F.when(outside, F.col("fare_amount"))), zero_money()).cast("decimal(20,2)")
+        .alias("outlier_revenue"))

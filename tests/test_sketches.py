@@ -54,3 +54,22 @@ def test_fare_quantiles_rank_error(spark, data_dir):
         assert out[loc].fares == len(values)
         assert _rank_ok(values, out[loc].fare_p50, 0.5, tol), loc
         assert _rank_ok(values, out[loc].fare_p95, 0.95, tol), loc
+
+
+def test_fare_per_km_outliers_against_brute_force(spark, data_dir):
+    grain = Warehouse.from_dir(spark, f"{data_dir}/sf0.01").trip_grain
+    out = {r.pickup_location_id: r for r in an.fare_per_km_outliers(grain).collect()}
+    priced = {}
+    for r in (grain.where(F.col("fare_amount").isNotNull() & (F.col("distance_km") > 0))
+              .select("pickup_location_id", "fare_amount", "distance_km").collect()):
+        priced.setdefault(r[0], []).append((float(r[1]) / float(r[2]), r[1]))
+    assert out.keys() == priced.keys()
+    for loc, trips in priced.items():
+        values = [v for v, _ in trips]
+        row = out[loc]
+        assert row.priced_trips == len(trips)
+        tol = 0 if len(values) <= 100 else 0.01
+        assert _rank_ok(values, row.low_per_km, 0.01, tol) and _rank_ok(values, row.high_per_km, 0.99, tol)
+        outside = [(v, fare) for v, fare in trips if v < row.low_per_km or v > row.high_per_km]
+        assert row.outlier_trips == len(outside)
+        assert float(row.outlier_revenue) == round(sum(float(f) for _, f in outside), 2)
