@@ -130,15 +130,15 @@ def _kept(batch, window: int):
     return list(zip(*out, strict=True))
 
 
-def without_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept): each text without the words that an earlier document's window covers.
+def without_repeated_spans(docs: DataFrame, window: int = WINDOW, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, ``carried`` columns, n_words, n_removed, kept): each text without the words that an earlier document's window covers.
 
     ``kept`` joins the remaining words by single spaces. Texts shorter than a
     window, null and empty ones lose nothing (null gives an empty ``kept``), nor
     do rows without a doc_id; rows that share a doc_id do not remove each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    starts = stored(repeated_windows(docs.where("doc_id is not null"), window, min(ANCHOR, window // 2 + 1)), "repeats")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, "text")
+    starts = stored(repeated_windows(docs.select("doc_id", "text").where("doc_id is not null"), window, min(ANCHOR, window // 2 + 1)), "repeats")
     return with_computed(docs.join(small_side(starts), "doc_id", "left"), "n_words long, n_removed long, kept string",
                          partial(_kept, window=window), drop=("text", "starts"))
 
