@@ -14,7 +14,8 @@ heads: the one whose own lists are longest, which in a group of edited copies is
 the text they were made from, and some at random. Every class is first compared
 with the heads that it shares most lists with, which joins large groups by a few
 links a member; only then are pairs formed within lists, and only between
-components that are still apart. Unions of sketches estimate the similarity of
+components that are still apart. What two texts have in common with a list's
+head bounds what they share beyond it, which rules most of these pairs out. Unions of sketches estimate the similarity of
 such pairs. The likeliest few of any two components are tried before the rest,
 and every link is confirmed on the full sets.
 """
@@ -35,6 +36,9 @@ from farelane.llm.words import window_hashes, word_hashes
 
 K = 64
 RUN = 4
+#: Share of a text's shingles that it may have in common with another but not with their list's head. Texts that
+#: share more of those also share lists that the head is not in.
+BEYOND_HEAD = 0.06
 #: Random heads of a list, and heads that a class is compared with first.
 HEADS = 3
 FIRST_PAIRS = 4
@@ -49,7 +53,7 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 def _sketches(batch, size: int, k: int):
     sets = [shingle_set(text, size) for text in batch.column("text").to_pylist()]
     return [[len(s) for s in sets], [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-            [s[:k].tobytes() for s in sets]]
+            [s[:k].tobytes() for s in sets], [(s[:k] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]]
 
 
 def runs(sketch: np.ndarray, whole: bool, length: int = RUN) -> np.ndarray:
@@ -71,12 +75,12 @@ def _lists(batches, k: int):
 
 
 def estimates(a: list[bytes], b: list[bytes], k: int) -> np.ndarray:
-    """Jaccard similarities of pairs, from the k smallest values in the union of each pair's sketches."""
-    none = np.iinfo(np.uint64).max
-    both = np.full((len(a), 2 * k), none, np.uint64)
+    """Jaccard similarities of pairs, from the k smallest values (their upper 32 bits) in the union of each pair's sketches."""
+    none = np.iinfo(np.uint32).max
+    both = np.full((len(a), 2 * k), none, np.uint32)
     for i, (x, y) in enumerate(zip(a, b, strict=True)):
-        both[i, :len(x) // 8] = np.frombuffer(x, np.uint64)
-        both[i, k:k + len(y) // 8] = np.frombuffer(y, np.uint64)
+        both[i, :len(x) // 4] = np.frombuffer(x, np.uint32)
+        both[i, k:k + len(y) // 4] = np.frombuffer(y, np.uint32)
     both.sort(axis=1)
     again = np.zeros(both.shape, bool)
     again[:, 1:] = (both[:, 1:] == both[:, :-1])
@@ -91,27 +95,35 @@ def _estimated(batches, k: int):
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar)], ["a", "b", "similar"])
 
 
-def _linked(batches, size: int, percent: int):
+def _compared(batches, size: int, percent: int):
     for whole in batches:
         for at in range(0, whole.num_rows, 1000):
             batch = whole.slice(at, 1000)
             sets: dict[int, np.ndarray] = {}
-            linked = []
+            common, sizes = [], []
             for a, b, text_a, text_b in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b")), strict=True):
                 for key, text in ((a, text_a), (b, text_b)):
                     if key not in sets:
                         sets[key] = shingle_set(text, size)
-                both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                linked.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
-            yield batch.filter(pa.array(linked, pa.bool_())).select(["a", "b"])
+                common.append(len(np.intersect1d(sets[a], sets[b], assume_unique=True)))
+                sizes.append(len(sets[a]) + len(sets[b]))
+            common, sizes = np.array(common, np.int64), np.array(sizes, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(common), pa.array(100 * common >= percent * (sizes - common))],
+                ["a", "b", "common", "linked"])
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose full shingle sets are similar enough."""
+def compared(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of doc_ids with the shingles ``common`` to their full sets, and whether that links them."""
     ids = small_side(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.join(ids, "doc_id", "left_semi")
-    rows = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
-    return stored(rows.mapInArrow(partial(_linked, size=size, percent=percent), "a long, b long"), "links")
+    rows = pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return stored(rows.mapInArrow(partial(_compared, size=size, percent=percent), "a long, b long, common long, linked boolean"), "links")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
+    return compared(pairs, docs, size, percent).where("linked").select("a", "b")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame, column: str, name: str) -> DataFrame:
@@ -129,7 +141,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, k:
     text share a component. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    rows = stored(with_computed(docs, "n_shingles long, fingerprint binary, sketch binary", partial(_sketches, size=size, k=k)),
+    rows = stored(with_computed(docs, "n_shingles long, fingerprint binary, sketch binary, short binary", partial(_sketches, size=size, k=k)),
                   "sketches")
     full = rows.where("n_shingles > 0")
     classes = full.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
@@ -149,17 +161,25 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, k:
     best = Window.partitionBy("class_id").orderBy(F.desc("count"), "head")
     tested = stored(overlaps.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= FIRST_PAIRS)
                     .select(F.least("class_id", "head").alias("a"), F.greatest("class_id", "head").alias("b")).distinct(), "pairs")
-    links = confirmed(tested, docs, size, percent)
+    tested = compared(tested, docs, size, percent)
+    links = tested.where("linked").select("a", "b")
     joined = components(links)
 
     apart = _with_roots(lists.drop("members"), joined, "class_id", "root")
     mixed = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = apart.join(mixed.select("key"), "key", "left_semi").select("key", "class_id", "n", "root")
-    near = (F.col("root") < F.col("root_b")) & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-    pairs = (apart.join(apart.toDF("key", "b", "n_b", "root_b"), "key").where(near)
+    with_head = tested.select(F.explode(F.array(F.struct(F.col("a").alias("class_id"), F.col("b").alias("head")),
+                                                F.struct(F.col("b").alias("class_id"), F.col("a").alias("head")))).alias("of"),
+                              "common").select("of.*", "common")
+    # At most this many shingles can be common to a text and another of the same list: all, if it wasn't compared with the head.
+    most = F.coalesce("common", "n") + BEYOND_HEAD * F.col("n")
+    apart = stored(apart.join(mixed.select("key"), "key", "left_semi").join(heads_of.select("key", F.col("heads")[0].alias("head")), "key")
+                   .join(with_head, ["class_id", "head"], "left").select("key", "class_id", "n", "root", most.alias("most")), "apart")
+    near = ((F.col("root") < F.col("root_b")) & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+            & ((100 + percent) * F.least("most", "most_b") >= percent * (F.col("n") + F.col("n_b"))))
+    pairs = (apart.join(apart.toDF("key", "b", "n_b", "root_b", "most_b"), "key").where(near)
              .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b")).distinct()
              .join(tested, ["a", "b"], "left_anti"))
-    sketches = heads.select("class_id", "sketch").dropDuplicates(["class_id"])
+    sketches = heads.select("class_id", F.col("short").alias("sketch")).dropDuplicates(["class_id"])
     margin = 5 * (percent / 100 * (1 - percent / 100) / k) ** 0.5
     pairs = stored(pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
                    .mapInArrow(partial(_estimated, k=k), "a long, b long, similar double")
