@@ -91,6 +91,12 @@ def money(c: Column | str) -> Column:
     return _col(c).cast("decimal(10,2)")
 
 
+def mean2(c: Column | str) -> Column:
+    """The mean of a decimal column, rounded once, half away from zero, to two places."""
+    total = F.sum(_col(c)).cast("decimal(28,10)")
+    return F.round(F.try_divide(total, F.count(_col(c)).cast("decimal(20,0)")), 2).cast("decimal(20,2)")
+
+
 def round2(c: Column | str) -> Column:
     """Round an aggregate half away from zero to two places, as decimal(20,2)."""
     return F.round(_col(c), 2).cast("decimal(20,2)")

@@ -23,26 +23,20 @@ from farelane.sources import feeds as fd
 from farelane.sources.store import TableStore
 
 
-# Warehouses built in this process, by (application, feeds folder).
-_BUILT: dict[tuple[str, str], StoredWarehouse] = {}
+# Warehouses built in this process, by (application, feeds folder), with the feed files they were built from.
+_BUILT: dict[tuple[str, str], tuple[tuple, StoredWarehouse]] = {}
 
 
 def _wh(spark: SparkSession, feeds_dir: str) -> StoredWarehouse:
-    """The stored warehouse of a feeds folder, built on first use in this Spark application.
+    """The stored warehouse of a feeds folder, built on first use and again whenever a feed file has changed.
 
     Reports then read stored gold tables instead of re-planning every layer.
-    Call ``forget_warehouses`` when the feeds in a folder change.
     """
-    key = (spark.sparkContext.applicationId, feeds_dir.rstrip("/"))
-    if key not in _BUILT:
+    key, files = (spark.sparkContext.applicationId, feeds_dir.rstrip("/")), fd.feed_files(spark, feeds_dir)
+    if key not in _BUILT or _BUILT[key][0] != files:
         feeds = load_feeds(spark, feeds_dir)
-        _BUILT[key] = build_gold(TableStore(spark, new_run_dir(spark, "warehouse")), feeds)
-    return _BUILT[key]
-
-
-def forget_warehouses() -> None:
-    """Drop the record of built warehouses; the next job rebuilds from the feeds."""
-    _BUILT.clear()
+        _BUILT[key] = files, build_gold(TableStore(spark, new_run_dir(spark, "warehouse")), feeds)
+    return _BUILT[key][1]
 
 
 def _lazy(spark: SparkSession, feeds_dir: str) -> Warehouse:
@@ -140,9 +134,8 @@ def late_trip_arrivals(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gold tables
 
 def fact_trips(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Rebuild the trip fact in full from the trip grain and dimensions; return the stored table."""
-    w = _wh(spark, feeds_dir)
-    return _store(spark, "fact_trips").overwrite(gold.fact_trips(w.trip_grain, w.dims), "gold", "fact_trips")
+    """The trip fact, rebuilt in full with its inputs if a feed has changed."""
+    return _wh(spark, feeds_dir).fact
 
 
 def fact_trips_point_in_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -157,9 +150,17 @@ def fact_trips_point_in_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
-    w = _wh(spark, feeds_dir)
+    """A dimension from its own feed alone; no trip is read."""
     dim = gold.DIMENSIONS_BY_ENTITY[entity]
-    return _store(spark, dim.name).overwrite(gold.current_dimension(w.histories[entity], dim), "gold", dim.name)
+    history = _lazy(spark, feeds_dir).history(entity)
+    return _store(spark, dim.name).overwrite(gold.current_dimension(history, dim), "gold", dim.name)
+
+
+def _histories(spark: SparkSession, feeds_dir: str) -> dict[str, DataFrame]:
+    """The five histories, stored; no trip is read."""
+    built = _lazy(spark, feeds_dir).histories
+    written = _store(spark, "histories").overwrite_all([(df, "history", name) for name, df in built.items()])
+    return dict(zip(built, written, strict=True))
 
 
 def dim_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -195,9 +196,9 @@ def dim_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def dim_key_collisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Surrogate keys that occur on more than one row of a current dimension."""
-    w = _wh(spark, feeds_dir)
-    d = w.dims
-    return qa.dim_key_collisions([(name, d[name], at.KEY_OF[name]) for name in at.DIMENSION_ORDER])
+    histories = _histories(spark, feeds_dir)
+    return qa.dim_key_collisions([(name, gold.current_dimension(histories[name], gold.DIMENSIONS_BY_ENTITY[name]), at.KEY_OF[name])
+                                  for name in at.DIMENSION_ORDER])
 
 
 # ---------------------------------------------------------------- history
@@ -235,16 +236,15 @@ def vehicle_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def driver_rating_drift(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per driver: versions, first and latest rating, and how often the rating changed in history."""
-    w = _wh(spark, feeds_dir)
-    return hs.attribute_drift(w.histories["drivers"], "driver_id", "driver_rating")
+    return hs.attribute_drift(_lazy(spark, feeds_dir).history("drivers"), "driver_id", "driver_rating")
 
 
 def history_integrity(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Checks of the five histories: open versions, overlaps and empty intervals."""
-    w = _wh(spark, feeds_dir)
+    histories = _histories(spark, feeds_dir)
     out = None
     for name in at.DIMENSION_ORDER:
-        one = qa.history_integrity(w.histories[name], sv.ENTITIES_BY_NAME[name].key, name)
+        one = qa.history_integrity(histories[name], sv.ENTITIES_BY_NAME[name].key, name)
         out = one if out is None else out.unionByName(one)
     return out
 

@@ -50,7 +50,9 @@ def point_in_time_lookup(facts: DataFrame, lookup: Lookup, event_time: str,
         *[F.col(c).alias(f"{lookup.out}__{c}") for c in lookup.carry],
     )
     ts = F.col(event_time)
-    cond = ((lookup.fact_id == F.col(f"{p}_id"))
+    # Facts without an id match nothing; a key of their own for each keeps them from meeting in one partition.
+    none = F.concat(F.lit("\0no id "), F.xxhash64(*facts.columns).cast("string"))
+    cond = ((F.coalesce(lookup.fact_id, none) == F.col(f"{p}_id"))
             & (ts >= F.col(f"{p}_from"))
             & (F.col(f"{p}_to").isNull() | (ts < F.col(f"{p}_to"))))
     joined = facts.join(d, cond, "left").drop(f"{p}_id", f"{p}_from", f"{p}_to")

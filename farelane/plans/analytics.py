@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import round2, unknown_sk, zero_money
+from farelane.functions.columns import mean2, round2, unknown_sk, zero_money
 from farelane.plans.silver import CALENDAR_END, CALENDAR_START
 from farelane.sources.feeds import arrival_day
 
@@ -16,7 +16,7 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
     return fact.agg(
         F.count(F.lit(1)).alias("total_trips"),
         round2(F.sum("fare_amount")).alias("total_revenue"),
-        round2(F.avg("fare_amount")).alias("avg_fare_per_trip"),
+        mean2("fare_amount").alias("avg_fare_per_trip"),
         round2(F.sum("distance_km")).alias("total_distance_covered"),
     )
 
@@ -75,7 +75,7 @@ def monthly_revenue_trend(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return joined.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("trips"),
         round2(F.sum("fare_amount")).alias("revenue"),
-        round2(F.avg("fare_amount")).alias("avg_fare"),
+        mean2("fare_amount").alias("avg_fare"),
         F.count_distinct("customer_sk").alias("distinct_riders"),
     )
 

@@ -162,7 +162,13 @@ def fact_select(looked_up: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def fact_trips(grain: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """One row per trip with five current-state keys (misses: Unknown) and the date key."""
+    """One row per trip with five current-state keys (misses: Unknown) and the date key.
+
+    Trips name few different payments here (the method's text), so the payment
+    dimension is first reduced to those and becomes small enough to broadcast.
+    """
+    named = grain.select("payment_id").distinct()
+    dims = {**dims, "payments": dims["payments"].join(named, "payment_id")}
     return fact_select(star_lookup(grain.select(*LOOKUP_COLUMNS), trip_lookups(dims), "trip_start_time"))
 
 

@@ -5,11 +5,12 @@ one job plans only what it reads. ``refresh`` writes every layer to a
 ``TableStore`` in order, each layer read back from storage before the next
 starts, which also cuts the plan lineage between layers. ``apply_days`` is the
 daily path: it applies newly arrived days of an entity feed to the stored
-silver table and history, resuming after the last day already applied.
+silver table and history, each landed file once.
 """
 
 from __future__ import annotations
 
+import json
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -223,23 +224,25 @@ def run_checks(store: TableStore, w: Warehouse) -> None:
 
 def apply_days(store: TableStore, entity: sv.Entity, raw: DataFrame,
                processed_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply arrived days of one entity feed to stored silver and history.
+    """Apply newly landed files of one entity feed to stored silver and history, in order of their days.
 
-    Days up to the last one already applied are skipped, so a rerun or a
-    restart after a stop resumes at the next day and never applies a day
-    twice. Returns the stored (silver, history) after the write.
+    A file that was applied before is skipped, so a rerun changes nothing; a
+    late file for a day already applied counts as it arrives. The marker of the
+    silver table names the history, the rows set aside and the applied files
+    that belong to it. It is written last: after a stop, the next run starts
+    again from what that marker names. Returns the stored (silver, history).
     """
-    name = entity.name
-    dated = hs.with_arrival_day(raw)
-    done = store.marker("silver", name)
-    if done:
-        dated = dated.where(F.col(hs.DAY) > F.lit(done).cast("date"))
-    last = dated.agg(F.max(hs.DAY).cast("string")).first()[0]
-    if last is None:
-        return store.read("silver", name), store.read("history", name)
-    stored = store.read("silver", name) if store.exists("silver", name) else None
-    prior_history = store.read("history", name) if store.exists("history", name) else None
-    new_days = dated.drop(hs.DAY)
+    name, spark = entity.name, store.spark
+    marker = store.marker("silver", name) if store.exists("silver", name) else None
+    prior = {part: spark.read.parquet(path) for part, path in json.loads(marker or "{}").items()}
+    if prior:
+        raw = raw.join(prior["applied"], "source_file", "left_anti").select(*raw.columns)
+    files = raw.select("source_file").distinct()
+    if prior and files.isEmpty():
+        return store.read("silver", name), prior["history"]
+    stored = store.read("silver", name) if prior else None
+    prior_history = prior.get("history")
+    new_days = raw
     silver_rows = hs.incremental_silver(new_days, entity, stored, processed_at)
     r = hs.replayed(new_days, entity, stored)
     versions = rp.version_rows(r, entity.key, fd.CHANGE_TIME, hs.DAY)
@@ -251,19 +254,23 @@ def apply_days(store: TableStore, entity: sv.Entity, raw: DataFrame,
         closes = versions.where(F.col(rp.STORED)).select(
             F.col(entity.key).alias("_ckey"), F.col(VALID_TO).alias("_close"))
         is_open = F.col(VALID_TO).isNull()
-        prior = prior_history.join(closes, is_open & (F.col(entity.key) == F.col("_ckey")), "left")
-        prior = prior.withColumn(VALID_TO, F.coalesce(F.col(VALID_TO), F.col("_close"))).drop("_ckey", "_close")
-        new_history = prior.select(*data_cols, *HISTORY_COLUMNS).unionByName(opened)
-    silver_out = store.overwrite(silver_rows, "silver", name, marker=last)
-    history_out = store.overwrite(new_history, "history", name, marker=last)
-    return silver_out, history_out
+        closed = prior_history.join(closes, is_open & (F.col(entity.key) == F.col("_ckey")), "left")
+        closed = closed.withColumn(VALID_TO, F.coalesce(F.col(VALID_TO), F.col("_close"))).drop("_ckey", "_close")
+        new_history = closed.select(*data_cols, *HISTORY_COLUMNS).unionByName(opened)
+    set_aside = sv.null_key_rows(raw, entity)
+    if prior:
+        files, set_aside = files.union(prior["applied"]), set_aside.unionByName(prior["quarantine"])
+    parts = {"history": new_history, "quarantine": set_aside, "applied": files}
+    store.overwrite_all([(df, part, name) for part, df in parts.items()])
+    silver_out = store.overwrite(silver_rows, "silver", name, marker=json.dumps({part: store.location(part, name) for part in parts}))
+    return silver_out, store.read("history", name)
 
 
 def refresh_arrived(store: TableStore, arrived: dict[str, DataFrame]) -> DataFrame:
     """Apply newly arrived rows of every feed to a stored warehouse and rebuild gold.
 
-    Entity feeds go through ``apply_days`` (silver and history, resuming after
-    the last applied day); trip rows are appended to silver trips; the trip
+    Entity feeds go through ``apply_days`` (silver and history, each file
+    once); trip rows of files not yet loaded are appended to silver trips; the trip
     grain, dimensions and fact are then rebuilt from the stored tables and the
     checks rerun. Returns the layer reconciliation after this refresh. Call it
     once per arrival day (or per run of days) in day order.
@@ -272,7 +279,11 @@ def refresh_arrived(store: TableStore, arrived: dict[str, DataFrame]) -> DataFra
     use_utc(spark)
     for e in sv.ENTITIES:
         apply_days(store, e, arrived[e.name])
-    store.append(sv.silver_trips(arrived["trips"]), "silver", "trips")
+    trips = sv.silver_trips(arrived["trips"])
+    if store.exists("silver", "trips"):
+        loaded = store.read("silver", "trips").select("source_file").distinct()
+        trips = trips.join(loaded, "source_file", "left_anti").select(*trips.columns)
+    store.append(trips, "silver", "trips")
     stored = StoredWarehouse(store, arrived)
     layer = [(sv.trip_grain(stored.silver_trips), "gold", "trip_grain")]
     if not store.exists("gold", "dim_date"):

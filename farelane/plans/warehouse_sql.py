@@ -243,7 +243,7 @@ UNION ALL SELECT -1, DATE '1900-01-01', 1900, 1, 1, 'Unknown'
 
 KPI_SUMMARY_SQL = f"""
 SELECT COUNT(*) AS total_trips, ROUND(SUM(fare_amount), 2) AS total_revenue,
-       ROUND(CAST(AVG(fare_amount) AS DECIMAL(20,6)), 2) AS avg_fare_per_trip,
+       ROUND(CAST(AVG(fare_amount) AS DECIMAL(38,15)), 2) AS avg_fare_per_trip,
        ROUND(SUM(distance_km), 2) AS total_distance_covered
 FROM ({FACT_TRIPS_SQL}) f
 """
@@ -282,7 +282,7 @@ GROUP BY 1, 2
 
 MONTHLY_REVENUE_TREND_SQL = f"""
 SELECT d.year, d.month, COUNT(*) AS trips, ROUND(SUM(f.fare_amount), 2) AS revenue,
-       ROUND(CAST(AVG(f.fare_amount) AS DECIMAL(20,6)), 2) AS avg_fare, COUNT(DISTINCT f.customer_sk) AS distinct_riders
+       ROUND(CAST(AVG(f.fare_amount) AS DECIMAL(38,15)), 2) AS avg_fare, COUNT(DISTINCT f.customer_sk) AS distinct_riders
 FROM ({FACT_TRIPS_SQL}) f JOIN ({DIM_DATE_SQL}) d ON f.trip_date_sk = d.date_sk
 GROUP BY 1, 2
 """

@@ -111,6 +111,18 @@ def read_feed(spark: SparkSession, feeds_dir: str, feed: Feed) -> DataFrame:
     )
 
 
+def feed_files(spark: SparkSession, feeds_dir: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and change time of every feed file: equal as long as the feeds have not changed."""
+    found = []
+    for feed in ALL_FEEDS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{feeds_dir.rstrip('/')}/{feed.table}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def read_csv_feed(spark: SparkSession, folder: str, schema: StructType | None = None,
                   multi_line: bool = False) -> DataFrame:
     """Read a folder of headered CSV files.

@@ -1,8 +1,8 @@
 """A small store of named Parquet tables under one shared root folder.
 
 Layers (bronze, silver, history, gold, quality) are folders; a table is a
-folder of immutable snapshots plus a one-row pointer table naming the current
-one. Rewriting a table writes a new snapshot and only then moves the pointer,
+folder of immutable snapshots plus a table of pointers, the latest of which names
+the current one. Rewriting a table writes a new snapshot and only then adds its pointer,
 so a table can be rebuilt from its own contents (an upsert reads the target it
 replaces) and a failed write leaves the previous snapshot current. The store
 assumes one writer per table.
@@ -11,10 +11,12 @@ assumes one writer per table.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_current"
 
@@ -39,7 +41,7 @@ class TableStore:
         if (layer, name) in self._known:
             return self._known[(layer, name)]
         try:
-            rows = self.spark.read.parquet(f"{self.base(layer, name)}/{POINTER}").take(1)
+            rows = self.spark.read.parquet(f"{self.base(layer, name)}/{POINTER}").orderBy(F.desc("written")).take(1)
         except AnalysisException:
             return None
         return rows[0].asDict() if rows else None
@@ -88,9 +90,9 @@ class TableStore:
 
     def _set_pointer(self, layer: str, name: str, location: str, marker: str | None) -> None:
         pointer = self.spark.createDataFrame(
-            [(location, marker)], "location string, marker string"
+            [(location, marker, time.time_ns())], "location string, marker string, written long"
         )
-        pointer.coalesce(1).write.mode("overwrite").parquet(f"{self.base(layer, name)}/{POINTER}")
+        pointer.coalesce(1).write.mode("append").parquet(f"{self.base(layer, name)}/{POINTER}")
         self._known[(layer, name)] = {"location": location, "marker": marker}
 
     def overwrite_all(self, tables: list[tuple[DataFrame, str, str]]) -> list[DataFrame]:
