@@ -13,11 +13,14 @@ Equal sets are one class from the start. Each list names a few of its members as
 heads: the one whose own lists are longest, which in a group of edited copies is
 the text they were made from, and some at random. Every class is first compared
 with the heads that it shares most lists with, which joins large groups by a few
-links a member; only then are pairs formed within lists, and only between
-components that are still apart. What two texts have in common with a list's
-head bounds what they share beyond it, which rules most of these pairs out. Unions of sketches estimate the similarity of
-such pairs. The likeliest few of any two components are tried before the rest,
-and every link is confirmed on the full sets.
+links a member; only then are pairs formed, and only between components that are
+still apart. Texts that are close to the same head are paired by their
+differences from it: two such texts, one of them not linked with the head, can
+only be similar if they share enough of those differences. This rules out nearly
+all pairs of a large group of edited copies and loses none. Other pairs are
+formed within lists. Unions of sketches estimate the similarity of such pairs.
+The likeliest few of any two components are tried before the rest, and every
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -36,9 +39,8 @@ from farelane.llm.words import window_hashes, word_hashes
 
 K = 64
 RUN = 4
-#: Share of a text's shingles that it may have in common with another but not with their list's head. Texts that
-#: share more of those also share lists that the head is not in.
-BEYOND_HEAD = 0.06
+#: Texts at least this similar to their most similar head are paired by their differences from it.
+CLOSE = 0.5
 #: Random heads of a list, and heads that a class is compared with first.
 HEADS = 3
 FIRST_PAIRS = 4
@@ -106,19 +108,24 @@ def _compared(batches, size: int, percent: int):
                     if key not in sets:
                         sets[key] = shingle_set(text, size)
                 common.append(len(np.intersect1d(sets[a], sets[b], assume_unique=True)))
-                sizes.append(len(sets[a]) + len(sets[b]))
-            common, sizes = np.array(common, np.int64), np.array(sizes, np.int64)
+                sizes.append((len(sets[a]), len(sets[b])))
+            common, sizes = np.array(common, np.int64), np.array(sizes, np.int64).reshape(-1, 2)
+            linked = 100 * common >= percent * (sizes.sum(axis=1) - common)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(common), pa.array(100 * common >= percent * (sizes - common))],
-                ["a", "b", "common", "linked"])
+                [batch.column("a"), batch.column("b"), *map(pa.array, (common, sizes[:, 0].copy(), sizes[:, 1].copy(), linked))],
+                ["a", "b", "common", "n_a", "n_b", "linked"])
 
 
-def compared(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of doc_ids with the shingles ``common`` to their full sets, and whether that links them."""
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     ids = small_side(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.join(ids, "doc_id", "left_semi")
-    rows = pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return stored(rows.mapInArrow(partial(_compared, size=size, percent=percent), "a long, b long, common long, linked boolean"), "links")
+    return pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+
+
+def compared(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of doc_ids with the sizes of their full sets and of what is common to them, and whether that links them."""
+    return stored(_with_texts(pairs, docs).mapInArrow(
+        partial(_compared, size=size, percent=percent), "a long, b long, common long, n_a long, n_b long, linked boolean"), "links")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -126,6 +133,74 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return compared(pairs, docs, size, percent).where("linked").select("a", "b")
 
 
+def _differences(batches, size: int):
+    for whole in batches:
+        for at in range(0, whole.num_rows, 1000):
+            batch = whole.slice(at, 1000)
+            heads: dict[int, np.ndarray] = {}
+            found, added = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+            for head, text, text_of_head in zip(*(batch.column(c).to_pylist() for c in ("b", "text_a", "text_b")), strict=True):
+                if head not in heads:
+                    heads[head] = shingle_set(text_of_head, size)
+                own = shingle_set(text, size)
+                found.append(np.setxor1d(own, heads[head], assume_unique=True))
+                added.append(np.isin(found[-1], own, assume_unique=True))
+            row = pa.array(np.repeat(np.arange(batch.num_rows), [len(x) for x in found[1:]]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a").take(row), pa.array(np.concatenate(found).view(np.int64)),
+                 pa.array(np.concatenate(added).astype(np.int64))], ["class_id", "shingle", "added"])
+
+
+def pairs_around_heads(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts around the same head that may be linked although their components are apart.
+
+    ``members`` has class_id, n, root, head, n_head and head_root. In a pair of
+    different components, at least one text is in another than the head and so
+    not linked with it. Differences are ordered from rare to common. The first
+    that a pair shares bounds how many it shares in all, by those that follow;
+    shingles added to the head's and those missing from them count separately.
+    """
+    astray = F.col("root") != F.col("head_root")
+    members = stored(members.join(members.where(astray).select("head").distinct(), "head", "left_semi"), "members")
+    found = stored(_with_texts(members.select(F.col("class_id").alias("a"), F.col("head").alias("b")), docs)
+                   .mapInArrow(partial(_differences, size=size), "class_id long, shingle long, added long")
+                   .join(members, "class_id"), "differences")
+    found = found.join(found.groupBy("head", "shingle").agg(F.count("*").alias("texts")), ["head", "shingle"])
+    onwards = Window.partitionBy("class_id").orderBy(F.desc("texts"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
+    found = (found.withColumn("left", F.count("*").over(onwards)).withColumn("added", F.sum("added").over(onwards))
+             .withColumn("missing", F.col("left") - F.col("added"))
+             .withColumn("differences", F.count("*").over(Window.partitionBy("class_id"))))
+    # Twice (100 + percent) times the differences that a pair must share, less what the other text adds to that.
+    needed = (100 + percent) * F.col("differences") - (100 - percent) * F.col("n")
+    found = stored(found.select("head", "shingle", "class_id", "root", "added", "missing", needed.alias("needed"), astray.alias("astray"),
+                                (2 * (100 + percent) * F.col("left") >= needed + (100 - percent) * F.col("n_head")).alias("early")), "ordered")
+    other = found.where("early").select("head", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("class_id", "root", "added", "missing", "needed")])
+    shared = F.least("added", "added_b") + F.least("missing", "missing_b")
+    return (found.where("astray").join(other, ["head", "shingle"])
+            .where((F.col("root") != F.col("root_b")) & (2 * (100 + percent) * shared >= F.col("needed") + F.col("needed_b")))
+            .select(F.least("class_id", "class_id_b").alias("a"), F.greatest("class_id", "class_id_b").alias("b")))
+
+
+def _both_ways(tested: DataFrame) -> DataFrame:
+    """Each compared pair twice, with either text as the head of the other."""
+    similar = (F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))).alias("similar")
+    of = [F.struct(F.col(x).alias("class_id"), F.col(f"n_{x}").alias("n"), F.col(y).alias("head"), F.col(f"n_{y}").alias("n_head"), similar)
+          for x, y in ("ab", "ba")]
+    return tested.select(F.explode(F.array(*of)).alias("of")).select("of.*")
+
+
+def _leaders(tested: DataFrame) -> DataFrame:
+    """(class_id, head): one head for as many texts of a group as possible, not only for those compared with it so far.
+
+    Each text follows the head that most texts are close to, itself included, and then the one that this head follows.
+    """
+    close = _both_ways(tested).where(F.col("similar") >= CLOSE).select("class_id", "head")
+    close = close.union(close.select("class_id", F.col("class_id").alias("head")).distinct())
+    followers = close.groupBy("head").agg(F.count("*").alias("followers"))
+    first = close.join(followers, "head").groupBy("class_id").agg(F.max(F.struct("followers", "head"))["head"].alias("head"))
+    return first.join(first.toDF("head", "leader"), "head").select("class_id", F.col("leader").alias("head"))
+
+
 def _with_roots(rows: DataFrame, roots: DataFrame, column: str, name: str) -> DataFrame:
     """``rows`` with the component of the class in ``column``; a class without links is its own."""
     named = roots.select(F.col("id").alias(column), F.col("root").alias("_root"))
@@ -162,23 +237,23 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, k:
     tested = stored(overlaps.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= FIRST_PAIRS)
                     .select(F.least("class_id", "head").alias("a"), F.greatest("class_id", "head").alias("b")).distinct(), "pairs")
     tested = compared(tested, docs, size, percent)
+    leaders = stored(_leaders(tested), "leaders")
+    led = leaders.where("class_id != head").select(F.least("class_id", "head").alias("a"), F.greatest("class_id", "head").alias("b")).distinct()
+    tested = tested.union(compared(stored(led.join(tested, ["a", "b"], "left_anti"), "pairs"), docs, size, percent))
     links = tested.where("linked").select("a", "b")
     joined = components(links)
+    nearest = _both_ways(tested).join(leaders, ["class_id", "head"], "left_semi").where(F.col("similar") >= CLOSE).drop("similar")
+    nearest = stored(_with_roots(_with_roots(nearest, joined, "class_id", "root"), joined, "head", "head_root"), "nearest")
 
     apart = _with_roots(lists.drop("members"), joined, "class_id", "root")
     mixed = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    with_head = tested.select(F.explode(F.array(F.struct(F.col("a").alias("class_id"), F.col("b").alias("head")),
-                                                F.struct(F.col("b").alias("class_id"), F.col("a").alias("head")))).alias("of"),
-                              "common").select("of.*", "common")
-    # At most this many shingles can be common to a text and another of the same list: all, if it wasn't compared with the head.
-    most = F.coalesce("common", "n") + BEYOND_HEAD * F.col("n")
-    apart = stored(apart.join(mixed.select("key"), "key", "left_semi").join(heads_of.select("key", F.col("heads")[0].alias("head")), "key")
-                   .join(with_head, ["class_id", "head"], "left").select("key", "class_id", "n", "root", most.alias("most")), "apart")
+    apart = stored(apart.join(mixed.select("key"), "key", "left_semi").join(nearest.select("class_id", "head"), "class_id", "left")
+                   .select("key", "class_id", "n", "root", "head"), "apart")
     near = ((F.col("root") < F.col("root_b")) & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-            & ((100 + percent) * F.least("most", "most_b") >= percent * (F.col("n") + F.col("n_b"))))
-    pairs = (apart.join(apart.toDF("key", "b", "n_b", "root_b", "most_b"), "key").where(near)
-             .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b")).distinct()
-             .join(tested, ["a", "b"], "left_anti"))
+            & F.coalesce(F.col("head") != F.col("head_b"), F.lit(True)))
+    pairs = (apart.join(apart.toDF("key", "b", "n_b", "root_b", "head_b"), "key").where(near)
+             .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b"))
+             .union(pairs_around_heads(nearest, docs, size, percent)).distinct().join(tested, ["a", "b"], "left_anti"))
     sketches = heads.select("class_id", F.col("short").alias("sketch")).dropDuplicates(["class_id"])
     margin = 5 * (percent / 100 * (1 - percent / 100) / k) ** 0.5
     pairs = stored(pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
