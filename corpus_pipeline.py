@@ -2,6 +2,8 @@
 
 Each stage works on all documents that the one before it kept. ``run`` stores
 every stage's result in the cluster's shared folder before the next begins.
+The first stage gives every row a ``row_id``. Later stages tell rows apart by
+it, as a doc_id may be missing or stand for several documents.
 """
 
 from __future__ import annotations
@@ -10,11 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm import near_duplicates, packing, quality_rules, repeated_spans, secret_scan
-from farelane.llm.frames import documents, small_side, stored
+from farelane.llm.frames import documents, numbered, small_side, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(small_side(stored(ids.select("doc_id"), "dropped")), "doc_id", "left_anti").select(*docs.columns)
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row_id in place of the doc_id, for operators that name documents by doc_id."""
+    return docs.withColumn("doc_id", F.col("row_id")).drop("row_id")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without those whose row_id is a doc_id in ``rows``."""
+    dropped = small_side(stored(rows.select(F.col("doc_id").alias("row_id")), "dropped"))
+    return docs.join(dropped, "row_id", "left_anti").select(*docs.columns)
 
 
 def _with_text(docs: DataFrame, changed: DataFrame, text: str) -> DataFrame:
@@ -28,18 +37,19 @@ def _other_columns(docs: DataFrame):
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _without(docs, quality_rules.judge(docs).where("not kept"))
+    """Documents that pass the quality rules, each with a row_id."""
+    docs = numbered(docs)
+    return _without(docs, quality_rules.judge(_by_row(docs)).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest doc_id, of each group of near copies."""
-    return _without(docs, near_duplicates.group_near_duplicates(docs).where("doc_id != component_id"))
+    return _without(docs, near_duplicates.group_near_duplicates(_by_row(docs)).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that an earlier one has; texts without any stay as they are, and emptied ones go."""
-    rows = docs.select("doc_id", "text", _other_columns(docs), F.col("text").alias("whole"))
+    rows = docs.select(F.col("row_id").alias("doc_id"), "text", _other_columns(docs), F.col("text").alias("whole"))
     kept = repeated_spans.without_repeated_spans(rows, carried=("other", "whole"))
     changed = kept.where("n_removed = 0 or n_removed < n_words").withColumn(
         "kept", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("whole")))
@@ -48,9 +58,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their secrets masked."""
-    found = small_side(stored(secret_scan.find_secrets(docs).where("doc_id is not null and size(spans) > 0"), "secrets"))
-    hit = docs.select("doc_id", "text", _other_columns(docs)).join(found, "doc_id").drop("doc_id")
-    clean = docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = secret_scan.find_secrets(_by_row(docs)).where("size(spans) > 0").withColumnRenamed("doc_id", "row_id")
+    found = small_side(stored(found, "secrets"))
+    hit = docs.select("row_id", "text", _other_columns(docs)).join(found, "row_id").drop("row_id")
+    clean = docs.join(found.select("row_id"), "row_id", "left_anti").select(*docs.columns)
     return clean.union(_with_text(docs, secret_scan.mask_secrets(hit), "masked"))
 
 

@@ -25,6 +25,16 @@ def documents(spark, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with ``row_id``: a number of each row's own that ascends with doc_id, missing ones last.
+
+    doc_id may be missing or repeated; what is found out about a row is joined back by ``row_id``.
+    """
+    # The second key spreads rows with the same doc_id, or none, over all tasks.
+    rows = docs.withColumn("row_id", F.monotonically_increasing_id()).orderBy(F.col("doc_id").cast("long").asc_nulls_last(), "row_id")
+    return stored(rows.withColumn("row_id", F.monotonically_increasing_id()), "documents")
+
+
 def with_computed(df: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], list], drop: tuple[str, ...] = ("text",),
                   rows: int = 1000) -> DataFrame:
     """``df`` without ``drop``, with new ``columns`` (DDL) whose values ``compute`` gives per batch of up to ``rows`` rows."""

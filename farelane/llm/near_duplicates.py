@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.components import components
-from farelane.llm.frames import documents, small_side, stored, with_computed
+from farelane.llm.frames import documents, numbered, small_side, stored, with_computed
 from farelane.llm.words import window_hashes, word_hashes
 
 K = 64
@@ -276,6 +276,24 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, k:
                     .alias("component_id")))
 
 
+def groups_of_rows(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) of every row, also of those that share a doc_id or have none.
+
+    ``component_id`` is the smallest doc_id of the row's group, null if no row of
+    the group has one. One row of each group is kept, one with that doc_id.
+    """
+    docs = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    names = docs.select("row_id", "doc_id")
+    groups = stored(group_near_duplicates(docs.select(F.col("row_id").alias("doc_id"), "text"), size, percent)
+                    .toDF("row_id", "n_shingles", "first"), "groups")
+    # Most rows are groups of their own and need no look-up of another row's doc_id.
+    alone = F.col("row_id") == F.col("first")
+    firsts = groups.where(~alone).select("first").distinct().join(names.toDF("first", "first_doc_id"), "first")
+    return (groups.join(names, "row_id").join(firsts, "first", "left")
+            .select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("first_doc_id")).alias("component_id"),
+                    alone.alias("kept")))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies by two-word shingles; the first of a group is kept."""
-    return group_near_duplicates(documents(spark, folder), size=2).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return groups_of_rows(documents(spark, folder), size=2)
