@@ -2,9 +2,11 @@
 
 Besides a weight per term the model has a short vector per term, whose products
 weigh pairs: an insult next to a mention of a group can count for more than the
-two alone. Terms are words and their beginnings, which stand for all endings of
-a stem. Those that toxic texts have significantly more often become features;
-a text's length and its many ordinary words then have no say.
+two alone, and two words that are harmless alone can be toxic together. Terms
+are words and their beginnings, which stand for all endings of a stem. All of
+them are features, hashed into a fixed number of buckets, as no count of single
+terms shows which matter in pairs. A penalty on every weight and vector leaves a
+text's many ordinary words little say.
 """
 
 from __future__ import annotations
@@ -15,88 +17,94 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.frames import documents, stored, with_computed
 from farelane.llm.pieces import PieceEncoder
-from farelane.llm.training import Adam, sigmoid
+from farelane.llm.training import sigmoid
 
 #: Labelled documents used for training, the first in a random order; held by the driver as feature numbers only.
 MAX_LABELLED = 8000
-MAX_FEATURES = 1024
-#: A feature's share of toxic texts exceeds its share of others by this factor and by so many standard errors.
-LIFT = 5.0
-SIGNIFICANCE = 5.0
+BUCKETS = 1 << 18
 STEMS = (5, 6)
 FACTORS = 4
 WORD = re.compile(r"\w+")
 
 
 def hashed_terms(piece: str) -> list[int]:
-    """32-bit hashes of the words in a piece of text and of their beginnings."""
+    """Buckets of the words in a piece of text and of their beginnings."""
     terms = {w for w in WORD.findall(piece.lower())}
     terms |= {f"{w[:n]}*" for w in terms for n in STEMS if len(w) >= n}
-    return [zlib.crc32(t.encode("utf-8", "replace")) for t in terms]
-
-
-def _term_counts(batches):
-    encoder = PieceEncoder(lambda pieces: map(hashed_terms, pieces), "<u4")
-    for whole in batches:
-        for at in range(0, whole.num_rows, 500):
-            batch = whole.slice(at, 500)
-            for toxic in (0, 1):
-                texts = batch.filter(pc.equal(batch.column("toxic"), toxic)).column("text").to_pylist()
-                each = [np.unique(np.frombuffer(x, "<u4")) for x in encoder.encode_texts(texts)]
-                terms, n = np.unique(np.concatenate([*each, np.zeros(0, "<u4")]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms.astype(np.int64)), pa.array(n * toxic), pa.array(n * (1 - toxic))],
-                                                 ["term", "toxic", "other"])
+    return [zlib.crc32(t.encode("utf-8", "replace")) % BUCKETS for t in terms]
 
 
 class FeatureFinder:
-    """Feature numbers of texts; feature i is the i-th of the chosen terms."""
+    """The distinct buckets of each text's terms."""
 
-    def __init__(self, terms: list[int]):
-        number = {t: i for i, t in enumerate(terms)}
-        self.encoder = PieceEncoder(lambda pieces: ([number[t] for t in hashed_terms(p) if t in number] for p in pieces), "<u2")
+    def __init__(self):
+        self.encoder = PieceEncoder(lambda pieces: map(hashed_terms, pieces), "<u4")
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        return [np.unique(np.frombuffer(x, "<u2")) for x in self.encoder.encode_texts(texts)]
+        return [np.unique(np.frombuffer(x, "<u4")) for x in self.encoder.encode_texts(texts)]
 
 
-def _features(batch, terms: list[int]):
-    return [FeatureFinder(terms)(batch.column("text").to_pylist())]
+def _features(batch):
+    return [[x.tobytes() for x in FeatureFinder()(batch.column("text").to_pylist())]]
 
 
-def raw_scores(x: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
-    """Bias, term weights, and the products of the vectors of every two terms present."""
-    joint = x @ weights["factors"]
-    return weights["bias"][0] + x @ weights["terms"] + 0.5 * ((joint ** 2).sum(axis=1) - x @ (weights["factors"] ** 2).sum(axis=1))
+def _sums(features: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Raw scores without the bias, and the sums of the vectors of each text's terms."""
+    sizes = np.array([len(f) for f in features], np.int64)
+    some = sizes > 0
+    sums = np.zeros((len(features), weights.shape[1] + 1), np.float32)
+    if some.any():
+        rows = np.column_stack([weights, (weights[:, 1:] ** 2).sum(axis=1)])[np.concatenate(features)]
+        sums[some] = np.add.reduceat(rows, (np.cumsum(sizes) - sizes)[some], axis=0)
+    joint = sums[:, 1:-1]
+    return sums[:, 0] + 0.5 * ((joint ** 2).sum(axis=1) - sums[:, -1]), joint
 
 
-def fit(x: np.ndarray, toxic: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> dict[str, np.ndarray]:
-    """Weights of a factorization machine for rows of 0/1 features, by logistic loss."""
-    rng = np.random.default_rng(0)
-    weights = {"bias": np.full(1, -2.0), "terms": np.zeros(x.shape[1]), "factors": rng.normal(0, 0.05, (x.shape[1], FACTORS))}
-    adam = Adam(weights, 0.05)
-    for _ in range(steps):
-        error = (sigmoid(raw_scores(x, weights)) - toxic) / max(len(x), 1)
-        factors = weights["factors"]
-        adam.update({"bias": error.sum(keepdims=True), "terms": x.T @ error + penalty * weights["terms"],
-                     "factors": x.T @ (error[:, None] * (x @ factors)) - (x.T @ error)[:, None] * factors + penalty * factors})
-    return weights
-
-
-def _scores(batches, terms: list[int], weights: dict[str, np.ndarray]):
-    find = FeatureFinder(terms)
+def raw_scores(features: list[np.ndarray], weights: np.ndarray, bias: float) -> np.ndarray:
+    """Bias, term weights, and the products of the vectors of every two terms present."""
+    return bias + _sums(features, weights)[0]
+
+
+def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 80, rate: float = 0.05,
+        penalty: float = 3e-3) -> tuple[np.ndarray, float]:
+    """A row per bucket, its weight and then its vector, and the bias, by logistic loss with a penalty on the size of each."""
+    weights = np.zeros((BUCKETS, 1 + FACTORS), np.float32)
+    flat, sizes = np.concatenate([*features, np.zeros(0, np.uint32)]).astype(np.int64), [len(f) for f in features]
+    seen = np.unique(flat)
+    weights[seen, 1:] = np.random.default_rng(0).normal(0, 0.01, (len(seen), FACTORS))
+    mean, square, bias, bias_mean = np.zeros_like(weights), np.zeros_like(weights), -2.0, 0.0
+    for step in range(1, steps + 1):
+        raw, joint = _sums(features, weights)
+        error = (sigmoid(raw + bias) - toxic) / max(len(toxic), 1)
+        single = np.bincount(flat, np.repeat(error, sizes), BUCKETS)
+        gradient = np.column_stack([single, *[np.bincount(flat, np.repeat(error * s, sizes), BUCKETS) for s in joint.T]]).astype(np.float32)
+        gradient[:, 1:] -= single[:, None] * weights[:, 1:]
+        gradient[:, 1:] += penalty * weights[:, 1:] / (np.linalg.norm(weights[:, 1:], axis=1, keepdims=True) + 1e-9)
+        # A weight leaves zero only if that gains more than the penalty, and stops there on its way to the other side.
+        own = weights[:, 0].copy()
+        gradient[:, 0] = np.where(own != 0, gradient[:, 0] + penalty * np.sign(own),
+                                  np.sign(gradient[:, 0]) * np.maximum(np.abs(gradient[:, 0]) - penalty, 0))
+        mean = 0.9 * mean + 0.1 * gradient
+        square = 0.99 * square + 0.01 * gradient * gradient
+        weights -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-5)
+        weights[own * weights[:, 0] < 0, 0] = 0
+        bias_mean = 0.9 * bias_mean + 0.1 * float(error.sum())
+        bias -= 2 * bias_mean
+    return weights, bias
+
+
+def _scores(batches, weights: np.ndarray, bias: float):
+    find = FeatureFinder()
     for whole in batches:
         for at in range(0, whole.num_rows, 1000):
             batch = whole.slice(at, 1000)
-            x = np.zeros((batch.num_rows, len(terms)))
-            for row, features in zip(x, find(batch.column("text").to_pylist()), strict=True):
-                row[features] = 1
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sigmoid(raw_scores(x, weights)))], ["doc_id", "score"])
+            scores = sigmoid(raw_scores(find(batch.column("text").to_pylist()), weights, bias)).astype(float)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
@@ -110,21 +118,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX
     some = (labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     sample = stored(docs.join(F.broadcast(some), "doc_id").where("text is not null"), "labelled")
-    toxic, other = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
-    counts = sample.mapInArrow(_term_counts, "term long, toxic long, other long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    share = (F.col("toxic") + F.col("other")) / max(toxic + other, 1)
-    error = F.sqrt(share * (1 - share) * (1 / max(toxic, 1) + 1 / max(other, 1)) + 1e-12)
-    excess = (F.col("toxic") / max(toxic, 1) - F.col("other") / max(other, 1)) / error
-    terms = [r.term for r in counts.where(F.col("toxic") >= 3).withColumn("excess", excess).where(F.col("excess") >= SIGNIFICANCE)
-             .where(F.col("toxic") / max(toxic, 1) >= LIFT * F.col("other") / max(other, 1))
-             .orderBy(F.desc("excess"), "term").limit(MAX_FEATURES).select("term").collect()]
-    rows = with_computed(sample.select("toxic", "text"), "features array<int>", partial(_features, terms=terms)).collect()
-    x = np.zeros((len(rows), len(terms)))
-    for row, r in zip(x, rows, strict=True):
-        row[r.features] = 1
-    weights = fit(x, np.array([r.toxic for r in rows], float))
-    return docs.mapInArrow(partial(_scores, terms=terms, weights=weights), "doc_id long, score double")
+    rows = with_computed(sample.select("toxic", "text"), "features binary", _features).collect()
+    weights, bias = fit([np.frombuffer(r.features, "<u4") for r in rows], np.array([r.toxic for r in rows], float))
+    return docs.mapInArrow(partial(_scores, weights=weights, bias=bias), "doc_id long, score double")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
