@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.frames import documents, small_side, stored, with_computed
-from farelane.llm.words import covered, mixed, window_hashes, word_hashes, words_of
+from farelane.llm.words import mixed, window_hashes, word_hashes, words_of
 
 WINDOW = 50
 ANCHOR = 26
@@ -117,16 +117,23 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, size: int = ANCHOR)
             .groupBy("doc_id").agg(F.collect_set("at").alias("starts")))
 
 
-def _kept(batch, window: int):
+def _ranges(batch, window: int):
+    """Starts of windows as the few ranges of words that they cover: start, end, start, end and so on."""
     out = []
-    for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist(), strict=True):
+    for starts in batch.column("starts").to_pylist():
+        at = np.sort(np.array(starts, np.int64))
+        apart = np.diff(at) > window
+        out.append(np.column_stack([at[np.append(True, apart)], at[np.append(apart, True)] + window]).ravel())
+    return [out]
+
+
+def _kept(batch):
+    out = []
+    for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
         words = words_of(text)
-        n = len(words)
-        if starts:
-            marks = np.zeros(n, bool)
-            marks[starts] = True
-            words = [w for w, gone in zip(words, covered(marks, window, n).tolist(), strict=True) if not gone]
-        out.append((n, n - len(words), b" ".join(words).decode("utf-8", "surrogatepass")))
+        bounds = [0, *(ranges or []), len(words)]
+        kept = [w for start, end in zip(bounds[::2], bounds[1::2], strict=True) for w in words[start:end]]
+        out.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
     return list(zip(*out, strict=True))
 
 
@@ -138,9 +145,9 @@ def without_repeated_spans(docs: DataFrame, window: int = WINDOW, carried: tuple
     do rows without a doc_id; rows that share a doc_id do not remove each other.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, "text")
-    starts = stored(repeated_windows(docs.select("doc_id", "text").where("doc_id is not null"), window, min(ANCHOR, window // 2 + 1)), "repeats")
-    return with_computed(docs.join(small_side(starts), "doc_id", "left"), "n_words long, n_removed long, kept string",
-                         partial(_kept, window=window), drop=("text", "starts"))
+    starts = repeated_windows(docs.select("doc_id", "text").where("doc_id is not null"), window, min(ANCHOR, window // 2 + 1))
+    ranges = stored(with_computed(starts, "ranges array<int>", partial(_ranges, window=window), drop=("starts",)), "repeats")
+    return with_computed(docs.join(ranges, "doc_id", "left"), "n_words long, n_removed long, kept string", _kept, drop=("text", "ranges"))
 
 
 def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
