@@ -35,14 +35,15 @@ def split_pieces(text: str) -> list[str]:
 class PieceEncoder:
     """Encodes texts by way of their pieces and remembers up to ``max_chars`` characters of pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], dtype: str = "<u2", max_chars: int = 8_000_000):
-        self.encode, self.dtype, self.max_chars = encode, np.dtype(dtype), max_chars
+    def __init__(self, encode: Callable[[list[str]], Iterable], dtype: str = "<u2", max_chars: int = 8_000_000,
+                 split: Callable[[str], list[str]] = split_pieces):
+        self.encode, self.dtype, self.max_chars, self.split = encode, np.dtype(dtype), max_chars, split
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
     def encode_texts(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as the bytes of an array of ``dtype``; a null text has none."""
-        pieces = [split_pieces(text) if text else [] for text in texts]
+        pieces = [self.split(text) if text else [] for text in texts]
         new = list({piece for each in pieces for piece in each}.difference(self.known))
         if self.chars > self.max_chars:
             self.known, self.chars = {}, 0
