@@ -25,7 +25,9 @@ from farelane.llm.pieces import PieceEncoder, tokenizer_path
 MODEL = "piece_bpe_32k.model"
 #: Stands for a space in normalised texts and in the vocabulary.
 SPACE = "▁"
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Ways to cut a text that look at the two characters beside a cut only, finest first: before and after letters, digits
+#: and line breaks, or before spaces alone. Superscript two counts as punctuation, as a common vocabulary joins the two.
+CUTS = (f"{SPACE}*[^\\W\\d_²]+|{SPACE}*\\d|{SPACE}*(?:[^\\w{SPACE}\n]|[_²])+|\n|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class MergeVocabulary:
@@ -39,12 +41,12 @@ class MergeVocabulary:
         self.ids = {model.id_to_piece(i): i for i in normal}
         self.costs = {piece: -model.get_score(i) for piece, i in self.ids.items()}
         self.of_byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        # No merge joins two words if no entry has a space after another character.
-        self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        # No merge reaches over a cut if none would cut an entry.
+        self.parts = next((cut for cut in map(re.compile, CUTS) if all(cut.findall(piece) == [piece] for piece in self.ids)), None)
 
     def split(self, text: str) -> list[str]:
         """Parts of a normalised text that no merge can join."""
-        return _WORD.findall(text) if self.by_word else [text]
+        return self.parts.findall(text) if self.parts else [text]
 
     def merge(self, word: str) -> array:
         """The ids of a part of a normalised text."""
