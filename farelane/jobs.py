@@ -3,7 +3,9 @@
 ``feeds_dir`` holds the six raw feeds as Parquet (``trip_feed.parquet``,
 ``customer_feed.parquet`` ...). Jobs that keep tables write them under a fresh
 folder below the cluster's shared folder (``spark.checkpoint.dir``) and return
-what they stored; report jobs return a DataFrame without writing. Nothing is
+what they stored. The silver and history jobs also take a ``store`` that is
+kept from run to run, and then upsert what is new into its tables. Report jobs
+return a DataFrame without writing. Nothing is
 collected: the caller decides when to run the returned plan.
 """
 
@@ -17,7 +19,16 @@ from farelane.operators.scd2 import snapshot
 from farelane.plans import analytics as an
 from farelane.plans import attribution as at
 from farelane.plans import gold, history as hs, quality as qa, silver as sv
-from farelane.plans.warehouse import StoredWarehouse, Warehouse, build_gold, load_feeds, reconcile_by_arrival_day
+from farelane.plans.warehouse import (
+    StoredWarehouse,
+    Warehouse,
+    apply_days,
+    build_gold,
+    load_feeds,
+    reconcile_by_arrival_day,
+    run_once,
+    table_figures,
+)
 from farelane.session import new_run_dir, use_utc
 from farelane.sources import feeds as fd
 from farelane.sources.store import TableStore
@@ -203,35 +214,34 @@ def dim_key_collisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def _history(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
-    feeds = load_feeds(spark, feeds_dir)
-    built = hs.history(feeds[entity], sv.ENTITIES_BY_NAME[entity])
-    return _store(spark, f"{entity}_history").overwrite(built, "history", entity)
+def _days_applied(spark: SparkSession, feeds_dir: str, entity: str, store: TableStore | None) -> tuple[DataFrame, DataFrame]:
+    """Stored (silver, history) after the feed's new files have been applied day by day."""
+    return apply_days(store or _store(spark, f"{entity}_by_day"), sv.ENTITIES_BY_NAME[entity], load_feeds(spark, feeds_dir)[entity])
 
 
-def customer_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def customer_history(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Type 2 history of riders, snapshotted after each arrival day."""
-    return _history(spark, feeds_dir, "customers")
+    return _days_applied(spark, feeds_dir, "customers", store)[1]
 
 
-def driver_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def driver_history(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Type 2 history of drivers, snapshotted after each arrival day."""
-    return _history(spark, feeds_dir, "drivers")
+    return _days_applied(spark, feeds_dir, "drivers", store)[1]
 
 
-def location_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def location_history(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Type 2 history of pickup locations, snapshotted after each arrival day."""
-    return _history(spark, feeds_dir, "locations")
+    return _days_applied(spark, feeds_dir, "locations", store)[1]
 
 
-def payment_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def payment_history(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Type 2 history of payments, snapshotted after each arrival day."""
-    return _history(spark, feeds_dir, "payments")
+    return _days_applied(spark, feeds_dir, "payments", store)[1]
 
 
-def vehicle_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def vehicle_history(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Type 2 history of vehicles, snapshotted after each arrival day."""
-    return _history(spark, feeds_dir, "vehicles")
+    return _days_applied(spark, feeds_dir, "vehicles", store)[1]
 
 
 def driver_rating_drift(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -270,38 +280,38 @@ def late_dimension_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- silver
 
-def _silver(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
-    w = _lazy(spark, feeds_dir)
-    e = sv.ENTITIES_BY_NAME[entity]
-    store = _store(spark, f"silver_{entity}")
-    store.overwrite(sv.null_key_rows(w.feeds[entity], e), "quarantine", entity)
+def _silver(spark: SparkSession, feeds_dir: str, entity: str, store: TableStore | None) -> DataFrame:
+    """The feed's latest row per id, upserted into the stored silver table or making a new one."""
+    raw, e, store = load_feeds(spark, feeds_dir)[entity], sv.ENTITIES_BY_NAME[entity], store or _store(spark, f"silver_{entity}")
     existing = store.read("silver", entity) if store.exists("silver", entity) else None
-    return store.overwrite(sv.create_or_upsert(w.silver(entity), existing, e), "silver", entity)
+    store.overwrite_all([(sv.null_key_rows(raw, e), "quarantine", entity),
+                         (sv.create_or_upsert(sv.silver_entity(raw, e), existing, e), "silver", entity)])
+    return store.read("silver", entity)
 
 
-def silver_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Cleaned riders, latest row per id, created or upserted in the silver table."""
-    return _silver(spark, feeds_dir, "customers")
+    return _silver(spark, feeds_dir, "customers", store)
 
 
-def silver_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def silver_drivers(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Cleaned drivers, latest row per id, created or upserted in the silver table."""
-    return _silver(spark, feeds_dir, "drivers")
+    return _silver(spark, feeds_dir, "drivers", store)
 
 
-def silver_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def silver_locations(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Pickup locations as fed, latest row per id."""
-    return _silver(spark, feeds_dir, "locations")
+    return _silver(spark, feeds_dir, "locations", store)
 
 
-def silver_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def silver_payments(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Payments with their channel label, latest status per id."""
-    return _silver(spark, feeds_dir, "payments")
+    return _silver(spark, feeds_dir, "payments", store)
 
 
-def silver_vehicles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def silver_vehicles(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Vehicles with upper-cased makes, latest row per id."""
-    return _silver(spark, feeds_dir, "vehicles")
+    return _silver(spark, feeds_dir, "vehicles", store)
 
 
 def silver_trips(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -343,19 +353,14 @@ def dedup_composite_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- day-by-day upserts
 
-def _incremental(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
-    w = _lazy(spark, feeds_dir)
-    return _store(spark, f"{entity}_incremental").overwrite(w.incremental_silver(entity), "silver", entity)
-
-
-def silver_customers_incremental(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def silver_customers_incremental(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Riders upserted into silver one arrival day at a time, with the change-time guard."""
-    return _incremental(spark, feeds_dir, "customers")
+    return _days_applied(spark, feeds_dir, "customers", store)[0]
 
 
-def payment_incremental_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def payment_incremental_upsert(spark: SparkSession, feeds_dir: str, store: TableStore | None = None) -> DataFrame:
     """Payment statuses upserted one arrival day at a time; a stale status never wins."""
-    return _incremental(spark, feeds_dir, "payments")
+    return _days_applied(spark, feeds_dir, "payments", store)[0]
 
 
 def payment_status_transitions(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -405,6 +410,23 @@ def warehouse_incremental_reconciliation(spark: SparkSession, feeds_dir: str) ->
     return reconcile_by_arrival_day(load_feeds(spark, feeds_dir)["trips"])
 
 
+def warehouse_repeated_runs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows and revenue of every table after each of four runs of one kept warehouse.
+
+    The first run takes the files up to ``SECOND_LOAD_AFTER`` but for those that
+    come late, the second finds nothing new, the third the late ones, and the
+    fourth all others.
+    """
+    feeds, store = load_feeds(spark, feeds_dir), _store(spark, "repeated_runs")
+    first = fd.arrival_day("source_file") <= F.lit(SECOND_LOAD_AFTER).cast("date")
+    late = F.col("source_file").endswith("_1.csv")
+    figures = []
+    for run_no, landed in enumerate((first & ~late, first & ~late, first, F.lit(True)), 1):
+        run_once(store, {name: rows.where(landed) for name, rows in feeds.items()})
+        figures += [(run_no, *row) for row in table_figures(store).collect()]
+    return spark.createDataFrame(figures, "run_no int, layer string, table_name string, row_count bigint, revenue decimal(20,2)")
+
+
 # ---------------------------------------------------------------- table operators over two loads
 
 SECOND_LOAD_AFTER = "2023-12-31"
@@ -562,6 +584,7 @@ JOBS = (
     "entity_feed_audit",
     "feed_profile",
     "warehouse_incremental_reconciliation",
+    "warehouse_repeated_runs",
     "cdc_upsert_customers",
     "scd2_snapshot_customers",
     "check_key_counts",

@@ -51,8 +51,13 @@ def incremental_silver(raw: DataFrame, entity: Entity, stored: DataFrame | None
     Rows already stored keep their processing time; rows written by these days
     get ``processed_at`` (default: the run's start time).
     """
-    r = replayed(raw, entity, stored)
-    final = r.where(F.col(rp.CURRENT))
+    return current_rows(replayed(raw, entity, stored), entity, stored, processed_at)
+
+
+def current_rows(replay: DataFrame, entity: Entity, stored: DataFrame | None = None,
+                 processed_at: Column | None = None) -> DataFrame:
+    """The silver rows that a replay over ``stored`` ends with, each with its processing time."""
+    final = replay.where(F.col(rp.CURRENT))
     new_stamp = processed_at if processed_at is not None else F.current_timestamp()
     if stored is not None and PROCESSED in stored.columns:
         prior = stored.select(F.col(entity.key).alias("_pkey"), F.col(PROCESSED).alias("_pstamp"))

@@ -3,21 +3,22 @@
 ``Warehouse`` declares every table as a lazy DataFrame over the raw feeds, so
 one job plans only what it reads. ``refresh`` writes every layer to a
 ``TableStore`` in order, each layer read back from storage before the next
-starts, which also cuts the plan lineage between layers. ``apply_days`` is the
-daily path: it applies newly arrived days of an entity feed to the stored
-silver table and history, each landed file once.
+starts, which also cuts the plan lineage between layers. ``run_once`` and
+``refresh_arrived`` keep such a warehouse up to date as files arrive, each file
+once; the first takes a run's files together, the second day by day.
 """
 
 from __future__ import annotations
 
-import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.operators import replay as rp
-from farelane.operators.scd2 import HISTORY_COLUMNS, VALID_TO, with_version_id
+from farelane.operators.scd2 import HISTORY_COLUMNS, VALID_TO, snapshot, with_version_id
+from farelane.operators.upsert import cdc_upsert
 from farelane.plans import analytics as an
 from farelane.plans import gold, history as hs, quality as qa, silver as sv
 from farelane.session import use_utc
@@ -172,30 +173,26 @@ def refresh(store: TableStore, bronze: dict[str, DataFrame]) -> StoredWarehouse:
     """Build every layer from bronze tables and run the checks; returns the stored warehouse.
 
     Layers are written in order (silver, history, dimensions and calendar,
-    fact, checks); each layer is complete before the next is planned, later
-    layers read the stored tables, and the tables within a layer are written
-    as concurrent jobs.
+    fact, checks); later layers read the stored tables, and the tables within a
+    layer are written as concurrent jobs. All tables change together at the
+    end. They note the files they hold, so that daily runs can go on from here.
     """
     spark = store.spark
     use_utc(spark)
     lazy = Warehouse(bronze)
     silver_layer = [(lazy.silver_trips, "silver", "trips")]
+    silver_layer += [(_file_names(bronze[f.entity]), FILES, f.entity) for f in fd.ALL_FEEDS]
     for e in sv.ENTITIES:
         existing = store.read("silver", e.name) if store.exists("silver", e.name) else None
         silver_layer.append((sv.create_or_upsert(lazy.silver(e.name), existing, e), "silver", e.name))
         silver_layer.append((sv.null_key_rows(bronze[e.name], e), "quarantine", e.name))
-    store.overwrite_all(silver_layer)
-    store.overwrite_all([(lazy.history(e.name), "history", e.name) for e in sv.ENTITIES])
-    stored = StoredWarehouse(store, bronze)
-    gold_layer = [(gold.dim_date(spark), "gold", "dim_date"), (sv.trip_grain(stored.silver_trips), "gold", "trip_grain")]
-    for e in sv.ENTITIES:
-        dim = gold.DIMENSIONS_BY_ENTITY[e.name]
-        gold_layer.append((gold.current_dimension(stored.histories[e.name], dim), "gold", dim.name))
-    store.overwrite_all(gold_layer)
-    stored = StoredWarehouse(store, bronze)
-    store.overwrite(gold.fact_trips(stored.trip_grain, stored.dims), "gold", "fact_trips")
-    stored = StoredWarehouse(store, bronze)
-    run_checks(store, stored)
+    with store.run():
+        store.overwrite_all(silver_layer)
+        store.overwrite_all([(lazy.history(e.name), "history", e.name) for e in sv.ENTITIES]
+                            + [(sv.trip_grain(store.read("silver", "trips")), "gold", "trip_grain")])
+        _rebuild_gold(store, list(sv.ENTITIES))
+        stored = StoredWarehouse(store, bronze)
+        run_checks(store, stored)
     return stored
 
 
@@ -220,82 +217,162 @@ def run_checks(store: TableStore, w: Warehouse) -> None:
     store.overwrite_all([(df, "quality", name) for name, df in checks.items()])
 
 
-# ---------------------------------------------------------------- daily path
+# ---------------------------------------------------------------- kept warehouse
+
+FILES = "files"  # layer with the files that each entity's tables have taken in
+
+
+def new_rows(store: TableStore, entity: str, rows: DataFrame) -> DataFrame:
+    """The rows of files that the stored tables have not taken in; every row names its file."""
+    if not store.exists(FILES, entity):
+        return rows
+    return rows.join(store.read(FILES, entity), "source_file", "left_anti").select(*rows.columns)
+
+
+def _file_names(rows: DataFrame) -> DataFrame:
+    return rows.select("source_file").distinct()
+
 
 def apply_days(store: TableStore, entity: sv.Entity, raw: DataFrame,
                processed_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply newly landed files of one entity feed to stored silver and history, in order of their days.
 
     A file that was applied before is skipped, so a rerun changes nothing; a
-    late file for a day already applied counts as it arrives. The marker of the
-    silver table names the history, the rows set aside and the applied files
-    that belong to it. It is written last: after a stop, the next run starts
-    again from what that marker names. Returns the stored (silver, history).
+    late file for a day already applied counts as it arrives. Silver, history,
+    the rows set aside and the applied files change together. Returns the
+    stored (silver, history).
     """
-    name, spark = entity.name, store.spark
-    marker = store.marker("silver", name) if store.exists("silver", name) else None
-    prior = {part: spark.read.parquet(path) for part, path in json.loads(marker or "{}").items()}
-    if prior:
-        raw = raw.join(prior["applied"], "source_file", "left_anti").select(*raw.columns)
-    files = raw.select("source_file").distinct()
-    if prior and files.isEmpty():
-        return store.read("silver", name), prior["history"]
+    name = entity.name
+    prior = store.exists("silver", name)
+    if prior and not store.exists(FILES, name):
+        raise LookupError(f"silver {name} does not say which files it holds: rebuild it with refresh")
+    raw = new_rows(store, name, raw)
+    if prior and raw.isEmpty():
+        return store.read("silver", name), store.read("history", name)
     stored = store.read("silver", name) if prior else None
-    prior_history = prior.get("history")
-    new_days = raw
-    silver_rows = hs.incremental_silver(new_days, entity, stored, processed_at)
-    r = hs.replayed(new_days, entity, stored)
+    r = hs.replayed(raw, entity, stored).persist()
+    silver_rows = hs.current_rows(r, entity, stored, processed_at)
     versions = rp.version_rows(r, entity.key, fd.CHANGE_TIME, hs.DAY)
     data_cols = [c for c in r.columns if c not in (hs.DAY, *rp.bookkeeping())]
     opened = with_version_id(versions.where(~F.col(rp.STORED)), entity.key).select(*data_cols, *HISTORY_COLUMNS)
-    if prior_history is None:
+    if not prior:
         new_history = opened
     else:
         closes = versions.where(F.col(rp.STORED)).select(
             F.col(entity.key).alias("_ckey"), F.col(VALID_TO).alias("_close"))
         is_open = F.col(VALID_TO).isNull()
-        closed = prior_history.join(closes, is_open & (F.col(entity.key) == F.col("_ckey")), "left")
+        closed = store.read("history", name).join(closes, is_open & (F.col(entity.key) == F.col("_ckey")), "left")
         closed = closed.withColumn(VALID_TO, F.coalesce(F.col(VALID_TO), F.col("_close"))).drop("_ckey", "_close")
         new_history = closed.select(*data_cols, *HISTORY_COLUMNS).unionByName(opened)
-    set_aside = sv.null_key_rows(raw, entity)
-    if prior:
-        files, set_aside = files.union(prior["applied"]), set_aside.unionByName(prior["quarantine"])
-    parts = {"history": new_history, "quarantine": set_aside, "applied": files}
-    store.overwrite_all([(df, part, name) for part, df in parts.items()])
-    silver_out = store.overwrite(silver_rows, "silver", name, marker=json.dumps({part: store.location(part, name) for part in parts}))
-    return silver_out, store.read("history", name)
+    with store.run():
+        store.append(_file_names(raw), FILES, name)
+        store.append(sv.null_key_rows(raw, entity), "quarantine", name)
+        store.overwrite_all([(new_history, "history", name), (silver_rows, "silver", name)])
+    r.unpersist()
+    return store.read("silver", name), store.read("history", name)
 
 
-def refresh_arrived(store: TableStore, arrived: dict[str, DataFrame]) -> DataFrame:
-    """Apply newly arrived rows of every feed to a stored warehouse and rebuild gold.
+def merge_files(store: TableStore, entity: sv.Entity, raw: DataFrame) -> None:
+    """Merge newly landed files of one entity feed into stored silver at once, then compare history with silver.
 
-    Entity feeds go through ``apply_days`` (silver and history, each file
-    once); trip rows of files not yet loaded are appended to silver trips; the trip
-    grain, dimensions and fact are then rebuilt from the stored tables and the
-    checks rerun. Returns the layer reconciliation after this refresh. Call it
-    once per arrival day (or per run of days) in day order.
+    Silver ends as if the latest row per id over all files so far had been
+    upserted: at equal change times the later file wins, in whatever order
+    files arrive. Only the new rows are read for it.
     """
-    spark = store.spark
-    use_utc(spark)
-    for e in sv.ENTITIES:
-        apply_days(store, e, arrived[e.name])
-    trips = sv.silver_trips(arrived["trips"])
-    if store.exists("silver", "trips"):
-        loaded = store.read("silver", "trips").select("source_file").distinct()
-        trips = trips.join(loaded, "source_file", "left_anti").select(*trips.columns)
+    name = entity.name
+    existing = store.read("silver", name) if store.exists("silver", name) else None
+    batch = sv.silver_entity(raw, entity)
+    merged = batch if existing is None else cdc_upsert(existing, batch, [entity.key], fd.CHANGE_TIME, tie="source_file")
+    silver = store.overwrite(merged, "silver", name)
+    store.append(sv.null_key_rows(raw, entity), "quarantine", name)
+    history = store.read("history", name) if store.exists("history", name) else None
+    store.overwrite(snapshot(history, silver.drop(sv.PROCESSED), entity.key, fd.CHANGE_TIME), "history", name)
+
+
+def _add_trips(store: TableStore, raw: DataFrame) -> None:
+    """Add the trips of new files to silver, and to the trip grain where they are the latest of their id."""
+    trips = sv.silver_trips(raw)
+    grain = trips if not store.exists("gold", "trip_grain") else store.read("gold", "trip_grain").unionByName(trips)
     store.append(trips, "silver", "trips")
-    stored = StoredWarehouse(store, arrived)
-    layer = [(sv.trip_grain(stored.silver_trips), "gold", "trip_grain")]
-    if not store.exists("gold", "dim_date"):
-        layer.append((gold.dim_date(spark), "gold", "dim_date"))
-    for e in sv.ENTITIES:
+    store.overwrite(sv.trip_grain(grain), "gold", "trip_grain")
+
+
+def _rebuild_gold(store: TableStore, entities: list[sv.Entity]) -> None:
+    """Rebuild the dimensions of ``entities`` from stored history, then the fact."""
+    layer = [] if store.exists("gold", "dim_date") else [(gold.dim_date(store.spark), "gold", "dim_date")]
+    for e in entities:
         dim = gold.DIMENSIONS_BY_ENTITY[e.name]
-        layer.append((gold.current_dimension(stored.histories[e.name], dim), "gold", dim.name))
+        layer.append((gold.current_dimension(store.read("history", e.name), dim), "gold", dim.name))
     store.overwrite_all(layer)
-    stored = StoredWarehouse(store, arrived)
-    store.overwrite(gold.fact_trips(stored.trip_grain, stored.dims), "gold", "fact_trips")
-    stored = StoredWarehouse(store, arrived)
-    run_checks(store, stored)
+    dims = {e.name: store.read("gold", gold.DIMENSIONS_BY_ENTITY[e.name].name) for e in sv.ENTITIES}
+    store.overwrite(gold.fact_trips(store.read("gold", "trip_grain"), dims), "gold", "fact_trips")
+
+
+def run_once(store: TableStore, arrived: dict[str, DataFrame]) -> bool:
+    """One run of a kept warehouse over the feeds as they stand; returns whether any file was new.
+
+    ``arrived`` may hold files of earlier runs: each file is taken in once, late
+    ones included. New rows are appended to bronze and merged into silver and
+    history (``merge_files``), then gold follows. All tables change together at
+    the end, so a run that was stopped is simply started again.
+    """
+    use_utc(store.spark)
+    with store.run(), ThreadPoolExecutor(max_workers=len(fd.ALL_FEEDS)) as pool:
+        taken = list(pool.map(lambda feed: _take_in(store, feed.entity, arrived[feed.entity]), fd.ALL_FEEDS))
+        changed = [feed.entity for feed, new in zip(fd.ALL_FEEDS, taken, strict=True) if new]
+        if changed:
+            _rebuild_gold(store, [e for e in sv.ENTITIES if e.name in changed])
+    return bool(changed)
+
+
+def _take_in(store: TableStore, name: str, rows: DataFrame) -> bool:
+    """Take the feed's new files into bronze, silver and what follows from silver; returns whether there were any."""
+    rows = new_rows(store, name, rows)
+    if store.exists("bronze", name) and rows.isEmpty():
+        return False
+    store.append(rows, "bronze", name)
+    rows = store.spark.read.parquet(store.folders("bronze", name)[-1])  # what this run has added
+    store.append(_file_names(rows), FILES, name)
+    if name in sv.ENTITIES_BY_NAME:
+        merge_files(store, sv.ENTITIES_BY_NAME[name], rows)
+    else:
+        _add_trips(store, rows)
+    return True
+
+
+def table_figures(store: TableStore) -> DataFrame:
+    """Rows of every warehouse table and the revenue of those that hold fares, one row per layer and table."""
+    names = [(layer, f.entity) for layer in ("bronze", "silver") for f in fd.ALL_FEEDS]
+    names += [("history", e.name) for e in sv.ENTITIES]
+    names += [("gold", d.name) for d in gold.DIMENSIONS] + [("gold", "fact_trips")]
+    out = None
+    for layer, name in names:
+        fares = F.sum("fare_amount") if (layer, name) in (("silver", "trips"), ("gold", "fact_trips")) else F.lit(None)
+        one = store.read(layer, name).agg(F.count(F.lit(1)).alias("row_count"), fares.cast("decimal(20,2)").alias("revenue"))
+        one = one.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "revenue")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def refresh_arrived(store: TableStore, arrived: dict[str, DataFrame]) -> DataFrame:
+    """Apply newly arrived rows of every feed to a stored warehouse, day by day, and rebuild gold.
+
+    Entity feeds go through ``apply_days`` (silver and history, each file
+    once); trip rows of files not yet loaded are added to silver trips and the
+    trip grain; dimensions and fact are then rebuilt from the stored tables and
+    the checks rerun. All tables change together. Returns the layer
+    reconciliation after this refresh. Call it once per arrival day (or per run
+    of days) in day order.
+    """
+    use_utc(store.spark)
+    with store.run():
+        for e in sv.ENTITIES:
+            apply_days(store, e, arrived[e.name])
+        trips = new_rows(store, "trips", arrived["trips"])
+        _add_trips(store, trips)
+        store.append(_file_names(trips), FILES, "trips")
+        _rebuild_gold(store, list(sv.ENTITIES))
+        run_checks(store, StoredWarehouse(store, arrived))
     return store.read("quality", "reconcile_layers")
 
 

@@ -1,24 +1,30 @@
-"""A small store of named Parquet tables under one shared root folder.
-
-Layers (bronze, silver, history, gold, quality) are folders; a table is a
-folder of immutable snapshots plus a table of pointers, the latest of which names
-the current one. Rewriting a table writes a new snapshot and only then adds its pointer,
-so a table can be rebuilt from its own contents (an upsert reads the target it
-replaces) and a failed write leaves the previous snapshot current. The store
-assumes one writer per table.
+"""A store of named Parquet tables under one shared root folder.
+
+Layers (bronze, silver, history, gold, quality) are folders; a table is one or
+more folders of files that never change. One record names the folders of every
+table. Writing a table writes new folders first and a new record last, so a
+table can be rebuilt from its own contents (an upsert reads the target it
+replaces), and readers see either the old rows or the new ones.
+
+Tables written inside ``run()`` share one record: they change together, or not
+at all if the run fails or is stopped. The next run then starts from the tables
+that the last whole one left. The newest record alone counts; older ones may be
+deleted. The store assumes one writer at a time, and a second one gets an error.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import time
+import json
+import threading
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-POINTER = "_current"
+RECORDS = "_tables"
 
 
 class TableStore:
@@ -27,8 +33,75 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Pointers this store wrote; as the only writer it need not read them back.
-        self._known: dict[tuple[str, str], dict] = {}
+        self._number, self._tables = self._newest()
+        self._in_run = False
+        self._lock = threading.RLock()
+
+    # ------------------------------------------------------------ records
+
+    def _files(self):
+        """The file system of the root, and the folder of records in it."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{RECORDS}")
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def _newest(self) -> tuple[int, dict[str, dict]]:
+        """The number of the newest record and what it says of each table."""
+        files, folder = self._files()
+        if not files.exists(folder):
+            return 0, {}
+        numbers = [int(name[:-5]) for f in files.listStatus(folder) if (name := f.getPath().getName()).endswith(".json")]
+        if not numbers:
+            return 0, {}
+        stream = files.open(self._record(folder, max(numbers)))
+        try:
+            return max(numbers), json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _record(self, folder, number: int, ending: str = "json"):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(folder, f"{number:09d}.{ending}")
+
+    def _write_record(self) -> None:
+        """Write the record under a passing name, then give it its own, which makes it count."""
+        files, folder = self._files()
+        draft, record = self._record(folder, self._number + 1, uuid.uuid4().hex), self._record(folder, self._number + 1)
+        stream = files.create(draft, False)
+        stream.write(bytearray(json.dumps(self._tables).encode()))
+        stream.close()
+        if files.exists(record) or not files.rename(draft, record):
+            raise RuntimeError(f"another writer has changed the tables under {self.root}")
+        self._number += 1
+
+    @contextmanager
+    def run(self) -> Iterator[TableStore]:
+        """A run whose tables all become current together at its end; a run inside another is part of it."""
+        if self._in_run:
+            yield self
+            return
+        before = dict(self._tables)
+        self._in_run = True
+        try:
+            yield self
+            if self._tables != before:
+                self._write_record()
+        except BaseException:
+            self._tables = before
+            raise
+        finally:
+            self._in_run = False
+
+    def _set(self, layer: str, name: str, folders: list[str]) -> None:
+        with self._lock:
+            before = dict(self._tables)
+            self._tables[f"{layer}/{name}"] = folders
+            if not self._in_run:
+                try:
+                    self._write_record()
+                except BaseException:
+                    self._tables = before
+                    raise
+
+    # ------------------------------------------------------------ tables
 
     def base(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -37,70 +110,48 @@ class TableStore:
         """A stream checkpoint folder that belongs to one table."""
         return f"{self.root}/_checkpoints/{layer}/{name}"
 
-    def _pointer(self, layer: str, name: str) -> dict | None:
-        if (layer, name) in self._known:
-            return self._known[(layer, name)]
-        try:
-            rows = self.spark.read.parquet(f"{self.base(layer, name)}/{POINTER}").orderBy(F.desc("written")).take(1)
-        except AnalysisException:
-            return None
-        return rows[0].asDict() if rows else None
+    def names(self) -> list[tuple[str, str]]:
+        """(layer, name) of every table."""
+        return [tuple(key.split("/", 1)) for key in sorted(self._tables)]
 
     def exists(self, layer: str, name: str) -> bool:
-        return self._pointer(layer, name) is not None
+        return f"{layer}/{name}" in self._tables
 
-    def location(self, layer: str, name: str) -> str:
-        pointer = self._pointer(layer, name)
-        if pointer is None:
+    def folders(self, layer: str, name: str) -> list[str]:
+        """Where the table's current rows are."""
+        if not self.exists(layer, name):
             raise LookupError(f"no table {layer}.{name} under {self.root}")
-        return pointer["location"]
-
-    def marker(self, layer: str, name: str) -> str | None:
-        """Free-form progress marker saved with the current snapshot (e.g. last applied day)."""
-        pointer = self._pointer(layer, name)
-        return None if pointer is None else pointer["marker"]
+        return self._tables[f"{layer}/{name}"]
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(layer, name))
+        return self.spark.read.parquet(*self.folders(layer, name))
 
-    def overwrite(self, df: DataFrame, layer: str, name: str, marker: str | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the table's new snapshot and return the stored rows."""
+    def _written(self, df: DataFrame, layer: str, name: str) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        location = f"{self.base(layer, name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
-        self._set_pointer(layer, name, location, marker)
-        return self.spark.read.parquet(location)
+        folder = f"{self.base(layer, name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def overwrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Write ``df`` as the table's new rows and return them as stored."""
+        self._set(layer, name, [self._written(df, layer, name)])
+        return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Add a batch of rows to a table, creating the table on the first batch."""
-        if not self.exists(layer, name):
-            return self.overwrite(df, layer, name)
-        location = self.location(layer, name)
-        df.write.mode("append").parquet(location)
-        return self.spark.read.parquet(location)
+        added = self._written(df, layer, name)
+        self._set(layer, name, [*self._tables.get(f"{layer}/{name}", []), added])
+        return self.read(layer, name)
 
-    def adopt(self, location: str, layer: str, name: str, marker: str | None = None) -> DataFrame:
+    def adopt(self, folder: str, layer: str, name: str) -> DataFrame:
         """Make an existing folder of Parquet files (e.g. a stream sink) the current table."""
-        self._set_pointer(layer, name, location, marker)
-        return self.spark.read.parquet(location)
-
-    def _set_pointer(self, layer: str, name: str, location: str, marker: str | None) -> None:
-        pointer = self.spark.createDataFrame(
-            [(location, marker, time.time_ns())], "location string, marker string, written long"
-        )
-        pointer.coalesce(1).write.mode("append").parquet(f"{self.base(layer, name)}/{POINTER}")
-        self._known[(layer, name)] = {"location": location, "marker": marker}
+        if self._tables.get(f"{layer}/{name}") != [folder]:
+            self._set(layer, name, [folder])
+        return self.read(layer, name)
 
     def overwrite_all(self, tables: list[tuple[DataFrame, str, str]]) -> list[DataFrame]:
-        """Write several independent tables at once, as concurrent Spark jobs."""
-        from concurrent.futures import ThreadPoolExecutor
-
-        if len(tables) <= 1:
-            return [self.overwrite(df, layer, name) for df, layer, name in tables]
-        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            futures = [pool.submit(self.overwrite, df, layer, name) for df, layer, name in tables]
-            return [f.result() for f in futures]
+        """Write several independent tables at once, as concurrent Spark jobs; they change together."""
+        if not tables:
+            return []
+        with self.run(), ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            return [f.result() for f in [pool.submit(self.overwrite, df, layer, name) for df, layer, name in tables]]

@@ -41,10 +41,10 @@ def test_silver_rerun_changes_nothing(spark, store):
 
 def test_replayed_stream_batch_is_skipped(spark, store):
     raw = spark.createDataFrame(ROWS, CUSTOMER_FEED_SCHEMA)
-    merge_rider_batch(store, raw.where("source_file LIKE '%2024-01-01%'"), 0)
-    merge_rider_batch(store, raw.where("source_file LIKE '%2024-01-02%'"), 1)
+    merge_rider_batch(store, raw.where("source_file LIKE '%2024-01-01%'"))
+    merge_rider_batch(store, raw.where("source_file LIKE '%2024-01-02%'"))
     once = sorted(store.read("silver", "customers").collect())
-    merge_rider_batch(store, raw.where("source_file LIKE '%2024-01-01%'"), 0)  # replay of an applied batch
+    merge_rider_batch(store, raw.where("source_file LIKE '%2024-01-01%'"))  # replay of an applied batch
     assert sorted(store.read("silver", "customers").collect()) == once
     assert {r.customer_id: r.fullname for r in once} == {1: "Ana Lo", 2: "Bo Ek"}
 
