@@ -18,6 +18,7 @@ from farelane.operators.latest import latest_per_key
 from farelane.operators.scd2 import snapshot
 from farelane.plans import analytics as an
 from farelane.plans import attribution as at
+from farelane.plans import driving as dr
 from farelane.plans import gold, history as hs, quality as qa, silver as sv
 from farelane.plans.warehouse import (
     StoredWarehouse,
@@ -132,6 +133,26 @@ def fare_per_km_outliers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return an.fare_per_km_outliers(_lazy(spark, feeds_dir).trip_grain)
 
 
+def double_booked_trips(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Trips that overlap in time with another trip of the same driver or vehicle."""
+    return dr.double_booked_trips(_lazy(spark, feeds_dir).trip_grain)
+
+
+def driver_shifts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each driver's work shifts: trips, busy and idle time, and revenue."""
+    return dr.driver_shifts(_lazy(spark, feeds_dir).trip_grain)
+
+
+def rider_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """For the riders who first rode in each month, how many rode again in each later month."""
+    return dr.rider_retention(_lazy(spark, feeds_dir).trip_grain)
+
+
+def fare_estimates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The 2024 trips with the fares that those of 2023 let expect."""
+    return dr.fare_estimates(_lazy(spark, feeds_dir).trip_grain)
+
+
 def trip_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Trips with implausible times, distances or fares, and their revenue."""
     return an.trip_anomalies(_lazy(spark, feeds_dir).trip_grain)
@@ -533,6 +554,10 @@ def expect_relationship(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # Every job of this module, each a function of (spark, feeds_dir).
 JOBS = (
+    "double_booked_trips",
+    "driver_shifts",
+    "rider_retention",
+    "fare_estimates",
     "fare_per_km_outliers",
     "rider_activity_segments",
     "driver_rating_drift",

@@ -707,3 +707,55 @@ SELECT *, {_VERSION_TEXT} AS version_id FROM v
 
 SQL_BY_JOB["cdc_upsert_customers"] = CDC_UPSERT_CUSTOMERS_SQL
 SQL_BY_JOB["scd2_snapshot_customers"] = SCD2_SNAPSHOT_CUSTOMERS_SQL
+
+
+# ---------------------------------------------------------------- trips in time
+
+_TIMED_TRIPS = f"""
+SELECT * FROM ({TRIP_GRAIN_SQL}) g
+WHERE trip_end_time > trip_start_time AND trip_end_time <= trip_start_time + INTERVAL 24 HOURS
+"""
+
+DOUBLE_BOOKED_TRIPS_SQL = f"""
+WITH t AS ({_TIMED_TRIPS}),
+met AS (
+  SELECT a.trip_id, a.driver_id, a.vehicle_id, a.fare_amount,
+         COALESCE(a.driver_id = b.driver_id, FALSE) AS same_driver, COALESCE(a.vehicle_id = b.vehicle_id, FALSE) AS same_vehicle
+  FROM t a JOIN t b ON a.trip_start_time < b.trip_end_time AND b.trip_start_time < a.trip_end_time AND a.trip_id <> b.trip_id)
+SELECT trip_id, driver_id, vehicle_id, COUNT(*) FILTER (same_driver) AS driver_conflicts,
+       COUNT(*) FILTER (same_vehicle) AS vehicle_conflicts, fare_amount
+FROM met WHERE same_driver OR same_vehicle GROUP BY trip_id, driver_id, vehicle_id, fare_amount
+"""
+
+DRIVER_SHIFTS_SQL = f"""
+WITH t AS (
+  SELECT *, MAX(trip_end_time) OVER (PARTITION BY driver_id ORDER BY trip_start_time, trip_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM ({_TIMED_TRIPS}) x WHERE driver_id IS NOT NULL),
+s AS (
+  SELECT *, SUM(CASE WHEN latest IS NULL OR trip_start_time > latest + INTERVAL 8 HOURS THEN 1 ELSE 0 END)
+              OVER (PARTITION BY driver_id ORDER BY trip_start_time, trip_id) AS shift,
+         GREATEST(0, epoch_us(trip_end_time) - epoch_us(GREATEST(trip_start_time, COALESCE(latest, trip_start_time)))) AS busy
+  FROM t)
+SELECT driver_id, MIN(trip_start_time) AS shift_start, MAX(trip_end_time) AS shift_end, COUNT(*) AS trips,
+       CAST(SUM(busy) // 1000000 AS BIGINT) AS busy_seconds,
+       CAST((epoch_us(MAX(trip_end_time)) - epoch_us(MIN(trip_start_time)) - SUM(busy)) // 1000000 AS BIGINT) AS idle_seconds,
+       CAST(COALESCE(SUM(fare_amount), 0) AS DECIMAL(20,2)) AS revenue
+FROM s GROUP BY driver_id, shift
+"""
+
+RIDER_RETENTION_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', {_utc_date('trip_start_time')}) AS DATE) AS month
+  FROM ({TRIP_GRAIN_SQL}) g
+  WHERE customer_id IS NOT NULL AND {_utc_date('trip_start_time')} BETWEEN DATE '2010-01-01' AND DATE '2030-12-31'),
+c AS (SELECT customer_id, MIN(month) AS cohort_month FROM r GROUP BY 1),
+n AS (SELECT cohort_month, COUNT(*) AS cohort_riders FROM c GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_riders,
+       COUNT(*) AS active_riders, COUNT(*) / cohort_riders AS retention
+FROM r JOIN c USING (customer_id) JOIN n USING (cohort_month) GROUP BY cohort_month, months_since, cohort_riders
+"""
+
+SQL_BY_JOB["double_booked_trips"] = DOUBLE_BOOKED_TRIPS_SQL
+SQL_BY_JOB["driver_shifts"] = DRIVER_SHIFTS_SQL
+SQL_BY_JOB["rider_retention"] = RIDER_RETENTION_SQL

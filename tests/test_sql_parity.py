@@ -14,7 +14,7 @@ CORE = ["trip_grain", "silver_customers", "silver_payments", "silver_customers_i
         "dedup_composite_key", "expect_relationship", "feed_profile", "entity_feed_audit", "late_dimension_rows",
         "unknown_revenue_backdating", "history_vs_current_attribution", "history_integrity", "dim_key_collisions",
         "payment_status_transitions", "driver_rating_drift", "rider_activity_segments",
-        "cdc_upsert_customers", "scd2_snapshot_customers"]
+        "cdc_upsert_customers", "scd2_snapshot_customers", "double_booked_trips", "driver_shifts", "rider_retention"]
 
 
 def _check(spark, folder, name):
