@@ -138,21 +138,46 @@ def read_csv_feed(spark: SparkSession, folder: str, schema: StructType | None =
     return reader.schema(schema).option("enforceSchema", "false").csv(folder)
 
 
+# Holds the text of a record with a value that its column's type can't take; NULL for all other records.
+LINE = "_line"
+
+
 def csv_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None,
-               multi_line: bool = False) -> DataFrame:
-    """Stream the CSV files that appear under ``folder`` (any depth) under ``schema``."""
+               named_folders: bool = False) -> DataFrame:
+    """Stream the CSV files that appear under ``folder`` (any depth) under ``schema``, with ``LINE``.
+
+    Fields may hold line breaks, so a file is read by one task; deliver very
+    large ones in several files. With ``named_folders`` the files have no
+    source_file field: each lies in a folder ``source_file=<its name>``.
+    """
     reader = (
         spark.readStream.options(**CSV_OPTIONS)
-        .option("recursiveFileLookup", "true")
-        .option("multiLine", str(multi_line).lower())
+        .option("recursiveFileLookup", str(not named_folders).lower())
+        .option("multiLine", "true")
         .option("enforceSchema", "false")
-        .schema(schema)
+        .option("columnNameOfCorruptRecord", LINE)
+        .schema(StructType([*schema.fields, StructField(LINE, StringType())]))
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.csv(folder)
 
 
+def rejected_lines(rows: DataFrame, feed: Feed, named_folders: bool = False) -> DataFrame:
+    """The records of ``rows``, read with ``LINE``, that hold an unreadable value, one row each.
+
+    ``column_name`` is the first column that couldn't be read, ``raw_value``
+    its text and ``line`` the whole record. A record with missing or surplus
+    fields only has the latter. Other columns: the feed's key and source_file.
+    """
+    columns = [c for c in feed.columns if not (named_folders and c == "source_file")]
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
+    bad = rows.where(F.col(LINE).isNotNull()).withColumn("text", F.from_csv(LINE, F.lit(", ".join(f"{c} string" for c in columns)), options))
+    unread = F.coalesce(*[F.when(F.col(f"text.{c}").isNotNull() & F.col(c).isNull(), F.struct(F.lit(c).alias("name"), F.col(f"text.{c}").alias("value")))
+                          for c in columns])
+    return bad.select(feed.key, "source_file", unread["name"].alias("column_name"), unread["value"].alias("raw_value"), F.col(LINE).alias("line"))
+
+
 def write_csv(df: DataFrame, folder: str, partition_by: str | None = None, mode: str = "append") -> None:
     """Write rows as headered CSV with the exact round-trip options."""
     writer = df.write.mode(mode).options(**CSV_OPTIONS)
