@@ -26,11 +26,13 @@ from farelane.plans.warehouse import (
     apply_days,
     build_gold,
     load_feeds,
+    refresh,
     reconcile_by_arrival_day,
     run_once,
     table_figures,
 )
 from farelane.session import new_run_dir, use_utc
+from farelane.sources import catalog
 from farelane.sources import feeds as fd
 from farelane.sources.store import TableStore
 
@@ -448,6 +450,15 @@ def warehouse_repeated_runs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return spark.createDataFrame(figures, "run_no int, layer string, table_name string, row_count bigint, revenue decimal(20,2)")
 
 
+def warehouse_catalog(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Refresh a warehouse whose tables have names in SQL, and count the rows behind each name."""
+    store, feeds = TableStore(spark, new_run_dir(spark, "catalog"), catalog.publish), load_feeds(spark, feeds_dir)
+    with store.run():
+        bronze = store.overwrite_all([(rows, "bronze", name) for name, rows in feeds.items()])
+        refresh(store, dict(zip(feeds, bronze, strict=True)))
+    return catalog.published_tables(spark)
+
+
 # ---------------------------------------------------------------- table operators over two loads
 
 SECOND_LOAD_AFTER = "2023-12-31"
@@ -610,6 +621,7 @@ JOBS = (
     "feed_profile",
     "warehouse_incremental_reconciliation",
     "warehouse_repeated_runs",
+    "warehouse_catalog",
     "cdc_upsert_customers",
     "scd2_snapshot_customers",
     "check_key_counts",

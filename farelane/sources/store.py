@@ -18,7 +18,7 @@ import datetime as _dt
 import json
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -28,14 +28,21 @@ RECORDS = "_tables"
 
 
 class TableStore:
-    """Named, versioned Parquet tables under ``root``."""
+    """Named, versioned Parquet tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``on_change`` is called with the store and the (layer, name) of each table
+    that has new rows: of all tables first, then after every record.
+    """
+
+    def __init__(self, spark: SparkSession, root: str,
+                 on_change: Callable[[TableStore, list[tuple[str, str]]], None] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.on_change = on_change
         self._number, self._tables = self._newest()
         self._in_run = False
         self._lock = threading.RLock()
+        self._tell({})
 
     # ------------------------------------------------------------ records
 
@@ -44,8 +51,8 @@ class TableStore:
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{RECORDS}")
         return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
 
-    def _newest(self) -> tuple[int, dict[str, dict]]:
-        """The number of the newest record and what it says of each table."""
+    def _newest(self) -> tuple[int, dict[str, list[str]]]:
+        """The number of the newest record and the folders that it names for each table."""
         files, folder = self._files()
         if not files.exists(folder):
             return 0, {}
@@ -72,6 +79,11 @@ class TableStore:
             raise RuntimeError(f"another writer has changed the tables under {self.root}")
         self._number += 1
 
+    def _tell(self, before: dict[str, list[str]]) -> None:
+        changed = [key for key in self.names() if self.folders(*key) != before.get("/".join(key))]
+        if self.on_change and changed:
+            self.on_change(self, changed)
+
     @contextmanager
     def run(self) -> Iterator[TableStore]:
         """A run whose tables all become current together at its end; a run inside another is part of it."""
@@ -89,6 +101,7 @@ class TableStore:
             raise
         finally:
             self._in_run = False
+        self._tell(before)
 
     def _set(self, layer: str, name: str, folders: list[str]) -> None:
         with self._lock:
@@ -100,6 +113,7 @@ class TableStore:
                 except BaseException:
                     self._tables = before
                     raise
+                self._tell(before)
 
     # ------------------------------------------------------------ tables
 
