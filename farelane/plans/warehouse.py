@@ -416,12 +416,12 @@ def reconcile_by_arrival_day(raw_trips: DataFrame) -> DataFrame:
 def refresh_from_landing(spark: SparkSession, landing_root: str, store: TableStore) -> DataFrame:
     """The whole warehouse from landed CSV files: bronze ingest (all six feeds
     awaited), then ``refresh``; returns the stored layer reconciliation."""
-    from farelane.streaming.ingest import bronze_table, ingest_feeds, landed_folder
+    from farelane.streaming.ingest import bronze_table, ingest_feeds
 
     ingest_feeds(spark, landing_root, store)
     bronze = {f.entity: bronze_table(store, f.entity) for f in fd.ALL_FEEDS}
     with store.run():
         for f in fd.ALL_FEEDS:
-            store.adopt(landed_folder(store, f.entity), "bronze", f.entity)
+            store.adopt(store.data_folder("bronze", f.entity), "bronze", f.entity)
         refresh(store, bronze)
     return store.read("quality", "reconcile_layers")

@@ -120,6 +120,10 @@ class TableStore:
     def base(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def data_folder(self, layer: str, name: str) -> str:
+        """The fixed folder that a stream appends the table's rows to."""
+        return f"{self.base(layer, name)}/data"
+
     def checkpoint(self, layer: str, name: str) -> str:
         """A stream checkpoint folder that belongs to one table."""
         return f"{self.root}/_checkpoints/{layer}/{name}"
