@@ -3,10 +3,15 @@
 Besides a weight per term the model has a short vector per term, whose products
 weigh pairs: an insult next to a mention of a group can count for more than the
 two alone, and two words that are harmless alone can be toxic together. Terms
-are words and their beginnings, which stand for all endings of a stem. All of
-them are features, hashed into a fixed number of buckets, as no count of single
-terms shows which matter in pairs. A penalty on every weight and vector leaves a
-text's many ordinary words little say.
+are words and their beginnings, which stand for all endings of a stem. They are
+hashed into a fixed number of buckets, and all that several texts have count, as
+no count of single terms shows which matter in pairs.
+
+Single weights are fitted first. What they leave unexplained gives every pair of
+terms a weight: how much more toxic texts with both are than expected. The
+vectors are that table's leading eigenvectors, found without writing it out. How
+far they count is fitted on texts kept back until then, so pairs that only
+happened to go together there fall to zero.
 """
 
 from __future__ import annotations
@@ -24,11 +29,16 @@ from farelane.llm.frames import documents, stored, with_computed
 from farelane.llm.pieces import PieceEncoder
 from farelane.llm.training import sigmoid
 
-#: Labelled documents used for training, the first in a random order; held by the driver as feature numbers only.
+#: Labelled documents used for training, half of them toxic if there are enough, the first in a random order. The driver
+#: holds their buckets, so texts with more different terms than MAX_TERMS are not learnt from.
 MAX_LABELLED = 8000
+MAX_TERMS = 5000
 BUCKETS = 1 << 18
 STEMS = (5, 6)
 FACTORS = 4
+#: Texts that must have a term, and the smallest part of a vector's greatest entry that is kept.
+MIN_TEXTS = 3
+LEAST_ENTRY = 0.2
 WORD = re.compile(r"\w+")
 
 
@@ -53,51 +63,89 @@ def _features(batch):
     return [[x.tobytes() for x in FeatureFinder()(batch.column("text").to_pylist())]]
 
 
-def _sums(features: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Raw scores without the bias, and the sums of the vectors of each text's terms."""
+def _sums(features: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Per text the sum of its terms' weights, then for each vector the sum over all pairs of its terms."""
     sizes = np.array([len(f) for f in features], np.int64)
     some = sizes > 0
-    sums = np.zeros((len(features), weights.shape[1] + 1), np.float32)
+    sums = np.zeros((len(features), 1 + 2 * FACTORS))
     if some.any():
-        rows = np.column_stack([weights, (weights[:, 1:] ** 2).sum(axis=1)])[np.concatenate(features)]
-        sums[some] = np.add.reduceat(rows, (np.cumsum(sizes) - sizes)[some], axis=0)
-    joint = sums[:, 1:-1]
-    return sums[:, 0] + 0.5 * ((joint ** 2).sum(axis=1) - sums[:, -1]), joint
+        rows = weights[np.concatenate(features)].astype(float)
+        sums[some] = np.add.reduceat(np.column_stack([rows, rows[:, 1:] ** 2]), (np.cumsum(sizes) - sizes)[some], axis=0)
+    return np.column_stack([sums[:, 0], (sums[:, 1:1 + FACTORS] ** 2 - sums[:, 1 + FACTORS:]) / 2])
 
 
 def raw_scores(features: list[np.ndarray], weights: np.ndarray, bias: float) -> np.ndarray:
     """Bias, term weights, and the products of the vectors of every two terms present."""
-    return bias + _sums(features, weights)[0]
+    return bias + _sums(features, weights).sum(axis=1)
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 80, rate: float = 0.05,
-        penalty: float = 3e-3) -> tuple[np.ndarray, float]:
-    """A row per bucket, its weight and then its vector, and the bias, by logistic loss with a penalty on the size of each."""
-    weights = np.zeros((BUCKETS, 1 + FACTORS), np.float32)
-    flat, sizes = np.concatenate([*features, np.zeros(0, np.uint32)]).astype(np.int64), [len(f) for f in features]
-    seen = np.unique(flat)
-    weights[seen, 1:] = np.random.default_rng(0).normal(0, 0.01, (len(seen), FACTORS))
-    mean, square, bias, bias_mean = np.zeros_like(weights), np.zeros_like(weights), -2.0, 0.0
+def _single_weights(of: np.ndarray, row: np.ndarray, toxic: np.ndarray, steps: int = 80, rate: float = 0.05,
+                    penalty: float = 3e-4) -> tuple[np.ndarray, float]:
+    """A weight per term and the bias, by logistic loss with a penalty; text ``row[i]`` has term ``of[i]``."""
+    n, texts = int(of.max(initial=-1)) + 1, len(toxic)
+    weights, mean, square, bias, bias_mean = np.zeros(n), np.zeros(n), np.zeros(n), -2.0, 0.0
     for step in range(1, steps + 1):
-        raw, joint = _sums(features, weights)
-        error = (sigmoid(raw + bias) - toxic) / max(len(toxic), 1)
-        single = np.bincount(flat, np.repeat(error, sizes), BUCKETS)
-        gradient = np.column_stack([single, *[np.bincount(flat, np.repeat(error * s, sizes), BUCKETS) for s in joint.T]]).astype(np.float32)
-        gradient[:, 1:] -= single[:, None] * weights[:, 1:]
-        gradient[:, 1:] += penalty * weights[:, 1:] / (np.linalg.norm(weights[:, 1:], axis=1, keepdims=True) + 1e-9)
+        error = (sigmoid(np.bincount(row, weights[of], texts) + bias) - toxic) / texts
+        gradient, own = np.bincount(of, error[row], n), weights.copy()
         # A weight leaves zero only if that gains more than the penalty, and stops there on its way to the other side.
-        own = weights[:, 0].copy()
-        gradient[:, 0] = np.where(own != 0, gradient[:, 0] + penalty * np.sign(own),
-                                  np.sign(gradient[:, 0]) * np.maximum(np.abs(gradient[:, 0]) - penalty, 0))
+        gradient = np.where(own != 0, gradient + penalty * np.sign(own), np.sign(gradient) * np.maximum(np.abs(gradient) - penalty, 0))
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient * gradient
         weights -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-5)
-        weights[own * weights[:, 0] < 0, 0] = 0
+        weights[own * weights < 0] = 0
         bias_mean = 0.9 * bias_mean + 0.1 * float(error.sum())
         bias -= 2 * bias_mean
     return weights, bias
 
 
+def _pair_vectors(of: np.ndarray, row: np.ndarray, missing: np.ndarray, steps: int = 12) -> np.ndarray:
+    """Leading eigenvectors of the table that gives two terms the sum of ``missing`` over the texts with both."""
+    n = int(of.max(initial=-1)) + 1
+    alone = np.bincount(of, missing[row], n)[:, None]
+    vectors, shift = np.linalg.qr(np.random.default_rng(0).normal(size=(n, FACTORS)))[0], 0.0
+    for _ in range(steps):
+        joint = np.column_stack([np.bincount(row, v[of], len(missing)) for v in vectors.T])
+        table = np.column_stack([np.bincount(of, (missing * j)[row], n) for j in joint.T]) - alone * vectors
+        # The shift keeps negative eigenvalues, which no product of vectors can stand for, from leading.
+        vectors, sizes = np.linalg.qr(table + shift * vectors)
+        shift = max(shift, 0.3 * np.abs(np.diag(sizes)).max())
+    return np.where(np.abs(vectors) < LEAST_ENTRY * np.abs(vectors).max(axis=0), 0, vectors)
+
+
+def _shares(parts: np.ndarray, toxic: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
+    """The bias and how far the sum of weights and each vector's pairs count, by logistic regression; never below zero."""
+    columns, live = np.column_stack([np.ones(len(parts)), parts]), np.arange(1 + parts.shape[1])
+    while True:
+        x, share = columns[:, live], np.zeros(len(live))
+        for _ in range(30):
+            p = sigmoid(x @ share)
+            share -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(live)), x.T @ (p - toxic) + ridge * share)
+        if (share[1:] >= 0).all():
+            break
+        live = live[np.append(True, share[1:] >= 0)]
+    out = np.zeros(columns.shape[1])
+    out[live] = share
+    return out
+
+
+def fit(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """A row per bucket, its weight and then its vector, and the bias. A fifth of the texts only decides how far each counts."""
+    weights, order = np.zeros((BUCKETS, 1 + FACTORS), np.float32), np.random.default_rng(1).permutation(len(toxic))
+    back, main = np.split(order, [len(order) // 5])
+    flat = np.concatenate([*[features[i] for i in main], np.zeros(0, np.uint32)])
+    row = np.repeat(np.arange(len(main)), [len(features[i]) for i in main])
+    common = np.bincount(flat, minlength=BUCKETS)[flat] >= MIN_TEXTS
+    buckets, of = np.unique(flat[common], return_inverse=True)
+    row = row[common]
+    if len(buckets) < FACTORS or not len(back):
+        return weights, -2.0
+    single, bias = _single_weights(of, row, toxic[main])
+    missing = (toxic[main] - sigmoid(np.bincount(row, single[of], len(main)) + bias)) / len(main)
+    weights[buckets] = np.column_stack([single, _pair_vectors(of, row, missing)])
+    bias, *shares = _shares(_sums([features[i] for i in back], weights), toxic[back])
+    return weights * np.array([shares[0], *np.sqrt(shares[1:])], np.float32), float(bias)
+
+
 def _scores(batches, weights: np.ndarray, bias: float):
     find = FeatureFinder()
     for whole in batches:
@@ -111,14 +159,14 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX
     """(doc_id, score) for every document, learnt from the texts of ``labelled`` (doc_id, toxic 0 or 1).
 
     A null or empty text has no terms and gets the score of a text without any
-    feature, as do all texts if there are no labels. Rows without a label are
-    not learnt from; repeated rows are scored each for itself.
+    feature, as do all texts if there are next to no labels. Rows without a label are
+    not learnt from; repeated rows are scored each for itself. No documents give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    some = (labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    sample = stored(docs.join(F.broadcast(some), "doc_id").where("text is not null"), "labelled")
-    rows = with_computed(sample.select("toxic", "text"), "features binary", _features).collect()
+    known = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null")
+    some = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled // 2) for label in (0, 1)]
+    sample = stored(docs.join(F.broadcast(some[0].union(some[1])), "doc_id").where("text is not null"), "labelled")
+    rows = with_computed(sample.select("toxic", "text"), "features binary", _features).where(F.octet_length("features") <= 4 * MAX_TERMS).collect()
     weights, bias = fit([np.frombuffer(r.features, "<u4") for r in rows], np.array([r.toxic for r in rows], float))
     return docs.mapInArrow(partial(_scores, weights=weights, bias=bias), "doc_id long, score double")
 
