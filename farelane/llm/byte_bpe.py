@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.frames import documents, with_computed
-from farelane.llm.pieces import PieceEncoder, tokenizer_path
+from farelane.llm.pieces import PATTERN, PieceEncoder, tokenizer_path
 
 RANKS = "byte_bpe_50k.tiktoken"
-#: The vocabulary's own rule for cutting text into pieces.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int64(1) << np.int64(62)
 #: Tree cells held at once.
 CELLS = 1 << 20

@@ -18,7 +18,7 @@ from farelane.llm.frames import documents
 from farelane.llm.token_store import id_dtype, tokenised
 
 SEQUENCE_LENGTH = 2048
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 END_ID = 1
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 

@@ -8,6 +8,7 @@ of a known piece far cheaper than encoding it again.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Callable, Iterable
@@ -67,6 +68,32 @@ def library_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(lambda some: (x.ids for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)), dtype)
 
 
+#: The rule by which byte-level vocabularies in rank files cut a text into words.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class RankEncoder:
+    """Encodes whole texts with a rank file, fast enough to remember nothing."""
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encode = Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.dtype = np.dtype("<u2" if len(ranks) < 1 << 16 else "<u4")
+
+    def encode_texts(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text as the bytes of an array of ``dtype``; a null text has none."""
+        return [np.array(self.encode(text or ""), self.dtype).tobytes() for text in texts]
+
+
+@lru_cache(maxsize=1)
+def rank_encoder(path: str) -> RankEncoder:
+    """An encoder for a rank file, without special tokens."""
+    return RankEncoder(path)
+
+
 @lru_cache(maxsize=1)
 def fallback_encoder(path: str) -> PieceEncoder:
     """An encoder for a sentencepiece model."""
@@ -74,4 +101,4 @@ def fallback_encoder(path: str) -> PieceEncoder:
 
     model = SentencePieceProcessor(model_file=path)
     dtype = "<u2" if model.vocab_size() <= 1 << 16 else "<u4"
-    return PieceEncoder(lambda some: model.encode([x.removeprefix(" ") for x in some], num_threads=1), dtype)
+    return PieceEncoder(lambda some: model.encode([x.removeprefix(" ") for x in some], num_threads=1), dtype, max_chars=3_000_000)

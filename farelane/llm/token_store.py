@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.frames import stored
-from farelane.llm.pieces import library_encoder, tokenizer_path
+from farelane.llm.pieces import PieceEncoder, RankEncoder, library_encoder, rank_encoder, tokenizer_path
 
 SCHEMA = "doc_id long, part long, start_in_part long, n_tokens long, ids binary"
 
 
+def encoder_of(tokenizer: str, folder: str | None) -> PieceEncoder | RankEncoder:
+    """The encoder for a vocabulary file: a rank file, or one of the tokenizers library."""
+    path = tokenizer_path(tokenizer, folder)
+    return rank_encoder(path) if path.endswith(".tiktoken") else library_encoder(path)
+
+
 def _encode(batches, tokenizer: str, folder: str | None, end_id: int, rows: int):
-    encoder = library_encoder(tokenizer_path(tokenizer, folder))
+    encoder = encoder_of(tokenizer, folder)
     part, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], encoder.dtype).tobytes()
     for whole in batches:
         for at in range(0, whole.num_rows, rows):
@@ -33,7 +39,7 @@ def _encode(batches, tokenizer: str, folder: str | None, end_id: int, rows: int)
 
 def id_dtype(tokenizer: str, folder: str | None = None) -> np.dtype:
     """The number type in which the ids of a tokenizer are stored."""
-    return library_encoder(tokenizer_path(tokenizer, folder)).dtype
+    return encoder_of(tokenizer, folder).dtype
 
 
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None, ordered: bool = False) -> DataFrame:
@@ -52,5 +58,6 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None =
         partial(_encode, tokenizer=tokenizer, folder=folder, end_id=end_id, rows=1000), SCHEMA), "tokens")
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    return (rows.join(before, "part").withColumn("start", F.col("before") + F.col("start_in_part"))
+    # One short row per part, however large the parts.
+    return (rows.join(F.broadcast(before), "part").withColumn("start", F.col("before") + F.col("start_in_part"))
             .select("doc_id", "part", "start", "n_tokens", "ids"))
