@@ -10,6 +10,10 @@ from farelane.plans.silver import CALENDAR_END, CALENDAR_START
 from farelane.sources.feeds import arrival_day
 
 
+def totals_by(fact: DataFrame, *keys: str) -> DataFrame:
+    """Trips and fares per key, so that a join to a dimension moves one row per key instead of one per trip."""
+    return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_trips"), F.sum("fare_amount").alias("_fares"))
+
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """Trips, revenue, mean fare and total distance, each rounded to two places."""
@@ -23,10 +27,10 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
 
 def top_customers(fact: DataFrame, dim_customers: DataFrame, k: int = 5, by: str = "fullname") -> DataFrame:
     """The ``k`` rider names with the highest spend; namesakes merge, Unknown is a name."""
-    joined = fact.join(dim_customers.select("customer_sk", by), "customer_sk", "inner")
+    joined = totals_by(fact, "customer_sk").join(dim_customers.select("customer_sk", by), "customer_sk", "inner")
     grouped = joined.groupBy(by).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        round2(F.sum("fare_amount")).alias("total_spent"),
+        F.sum("_trips").alias("trip_count"),
+        round2(F.sum("_fares")).alias("total_spent"),
     )
     return grouped.orderBy(F.desc_nulls_last("total_spent"), F.desc("trip_count"),
                            F.asc_nulls_last(by)).limit(k)
@@ -41,8 +45,8 @@ def peak_hour(fact: DataFrame) -> DataFrame:
 
 def revenue_by_make(fact: DataFrame, dim_vehicles: DataFrame) -> DataFrame:
     """Revenue per vehicle make as stored in the dimension, Unknown included, descending."""
-    joined = fact.join(dim_vehicles.select("vehicle_sk", "make"), "vehicle_sk", "inner")
-    return (joined.groupBy("make").agg(round2(F.sum("fare_amount")).alias("total_revenue"))
+    joined = totals_by(fact, "vehicle_sk").join(dim_vehicles.select("vehicle_sk", "make"), "vehicle_sk", "inner")
+    return (joined.groupBy("make").agg(round2(F.sum("_fares")).alias("total_revenue"))
             .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("make")))
 
 
@@ -59,9 +63,10 @@ def integrity_summary(fact: DataFrame) -> DataFrame:
 
 def daily_revenue_by_location(fact: DataFrame, dim_locations: DataFrame) -> DataFrame:
     """Trips and revenue per (date key, pickup location id)."""
-    joined = fact.join(dim_locations.select("location_sk", "location_id"), "location_sk", "inner")
+    joined = totals_by(fact, "trip_date_sk", "location_sk").join(
+        dim_locations.select("location_sk", "location_id"), "location_sk", "inner")
     return joined.groupBy("trip_date_sk", "location_id").agg(
-        F.count(F.lit(1)).alias("trips"), round2(F.sum("fare_amount")).alias("revenue"))
+        F.sum("_trips").alias("trips"), round2(F.sum("_fares")).alias("revenue"))
 
 
 def monthly_revenue_trend(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -82,11 +87,13 @@ def monthly_revenue_trend(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def driver_summary(fact: DataFrame, dim_driver: DataFrame) -> DataFrame:
     """Per driver key: trips, revenue, distance and revenue per kilometre."""
-    joined = fact.join(dim_driver.select("driver_sk", "driver_id", "fullname"), "driver_sk", "inner")
+    per_key = fact.groupBy("driver_sk").agg(
+        F.count(F.lit(1)).alias("_trips"), F.sum("fare_amount").alias("_fares"), F.sum("distance_km").alias("_km"))
+    joined = per_key.join(dim_driver.select("driver_sk", "driver_id", "fullname"), "driver_sk", "inner")
     agg = joined.groupBy("driver_sk", "driver_id", "fullname").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("fare_amount").cast("decimal(20,2)").alias("revenue"),
-        F.sum("distance_km").cast("decimal(20,2)").alias("distance"),
+        F.sum("_trips").alias("trips"),
+        F.sum("_fares").cast("decimal(20,2)").alias("revenue"),
+        F.sum("_km").cast("decimal(20,2)").alias("distance"),
     )
     per_km = F.when(F.col("distance") != 0, F.col("revenue").cast("double") / F.col("distance").cast("double"))
     return agg.withColumn("revenue_per_km", per_km)

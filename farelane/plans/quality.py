@@ -40,10 +40,25 @@ def check_required(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count_if(F.col("trip_id").isNull() | F.col("fare_amount").isNull()).alias("missing_required"))
 
 
+def _total(column: str):
+    """The sum of a column of counts, 0 without rows."""
+    return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+
+def rows_without_parent(fact: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """(_key, _rows): keys of ``fact`` that ``parent`` lacks, NULL among them, each with its number of rows.
+
+    Rows are counted per key first, so the join moves one row per key. The
+    join is a left one, as the optimizer would move an anti join below the count.
+    """
+    keys = fact.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    parents = parent.select(F.col(field).alias("_key"), F.lit(True).alias("_found"))
+    return keys.join(parents, "_key", "left").where(F.col("_found").isNull()).select("_key", "_rows")
+
+
 def check_orphans(fact: DataFrame, dim_vehicles: DataFrame) -> DataFrame:
     """Rows whose vehicle key has no dimension row; a NULL key is an orphan too."""
-    orphans = fact.select("vehicle_sk").join(dim_vehicles.select("vehicle_sk"), "vehicle_sk", "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_vehicles"))
+    return rows_without_parent(fact, "vehicle_sk", dim_vehicles, "vehicle_sk").agg(_total("_rows").alias("orphan_vehicles"))
 
 
 def check_non_negative(fact: DataFrame) -> DataFrame:
@@ -115,9 +130,8 @@ def expect_relationship(fact: DataFrame, parents: Sequence[tuple[str, DataFrame,
     """Per (fact column, parent table, parent column): non-NULL keys with no parent row."""
     out = None
     for column, parent, field in parents:
-        keys = fact.select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
-        missing = keys.join(parent.select(F.col(field).alias("_k")), "_k", "left_anti")
-        one = missing.agg(F.lit(column).alias("column_name"), F.count(F.lit(1)).alias("failures"))
+        missing = rows_without_parent(fact.where(F.col(column).isNotNull()), column, parent, field)
+        one = missing.agg(F.lit(column).alias("column_name"), _total("_rows").alias("failures"))
         out = one if out is None else out.unionByName(one)
     return out
 
@@ -125,23 +139,28 @@ def expect_relationship(fact: DataFrame, parents: Sequence[tuple[str, DataFrame,
 # ---------------------------------------------------------------- feeds
 
 def feed_profile(feed: DataFrame, name: str) -> DataFrame:
-    """Per column of a raw feed: rows, NULLs and exact distinct non-NULL values."""
-    cols = feed.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), F.count_distinct(F.col(c)).alias(f"d{i}")]
-    agg = feed.agg(*aggs)
-    stacked = _stack(agg, cols, [("_rows", f"n{i}", f"d{i}") for i in range(len(cols))],
-                     "column_name", ["row_count", "null_count", "distinct_count"])
-    return stacked.select(F.lit(name).alias("feed"), "*")
+    """Per column of a raw feed: rows, NULLs and exact distinct non-NULL values.
+
+    Each column is counted by itself, by value: its scan reads that column alone, and a value's rows are
+    added up before the shuffle.
+    """
+    out = None
+    for c in feed.columns:
+        values = feed.groupBy(F.col(c).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+        one = values.agg(
+            F.lit(name).alias("feed"), F.lit(c).alias("column_name"), _total("_rows").alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_count"),
+            F.count("_value").alias("distinct_count"))
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
 def entity_feed_audit(raw: DataFrame, entity: Entity) -> DataFrame:
     """Rows an upsert sets aside or that signal dirty change data, for one entity feed.
 
-    Stale rows are found per (id, arrival day): the newest change time seen on
-    earlier days is a window over at most one row per day, however many rows a
-    hot id has.
+    Stale rows are found per id by one window over its change times, in order of
+    arrival: each is compared with the newest of all earlier days. Equal times of
+    a day are one row there, however often they were sent.
     """
     key, ts = F.col(entity.key), F.col(CHANGE_TIME)
     data_cols = [c for c in raw.columns if c != "source_file"]
@@ -156,14 +175,10 @@ def entity_feed_audit(raw: DataFrame, entity: Entity) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
             .agg(F.count_distinct(entity.key).alias("tied_keys")))
     dated = raw.where(key.isNotNull() & ts.isNotNull()).withColumn("_day", arrival_day("source_file"))
-    # Pre-aggregate to (id, day, change time) on the map side, then place each id in
-    # one partition: the per-day maximum, the window and the join below reuse it.
-    per_time = (dated.groupBy(entity.key, "_day", CHANGE_TIME).agg(F.count(F.lit(1)).alias("_n"))
-                .repartition(entity.key))
-    per_day = per_time.groupBy(entity.key, "_day").agg(F.max(CHANGE_TIME).alias("_day_max"))
-    earlier = Window.partitionBy(entity.key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    newest_before = per_day.withColumn("_newest_before", F.max("_day_max").over(earlier)).drop("_day_max")
-    stale = (per_time.join(newest_before, [entity.key, "_day"], "inner")
+    per_time = dated.groupBy(entity.key, "_day", CHANGE_TIME).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy(entity.key).orderBy(F.unix_date("_day"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    stale = (per_time.withColumn("_newest_before", F.max(CHANGE_TIME).over(earlier))
              .agg(F.coalesce(F.sum(F.when(F.col(CHANGE_TIME) < F.col("_newest_before"), F.col("_n"))),
                              F.lit(0)).cast("bigint").alias("stale_rows")))
     # Each part is one row; gather them by a constant group instead of a cross join.

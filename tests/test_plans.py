@@ -36,3 +36,20 @@ def test_latest_row_limits_before_the_shuffle(spark, data_dir):
     plan = _plan(w.trip_grain)
     exchange = plan.index("Exchange hashpartitioning(trip_id")
     assert "WindowGroupLimit" in plan[exchange:], "no map-side limit below the shuffle"
+
+
+def test_reports_and_checks_aggregate_before_they_join(spark, data_dir):
+    from farelane.plans import analytics, quality
+
+    w = Warehouse.from_dir(spark, f"{data_dir}/sf0.001")
+    fact = w.fact.limit(1000)  # its own plan ends at the limit
+    reports = {
+        "top_customers": analytics.top_customers(fact, w.dims["customers"]),
+        "revenue_by_make": analytics.revenue_by_make(fact, w.dims["vehicles"]),
+        "driver_summary": analytics.driver_summary(fact, w.dims["drivers"]),
+        "daily_revenue_by_location": analytics.daily_revenue_by_location(fact, w.dims["locations"]),
+        "check_orphans": quality.check_orphans(fact, w.dims["vehicles"]),
+    }
+    for name, df in reports.items():
+        above = df._jdf.queryExecution().optimizedPlan().toString().split("GlobalLimit 1000")[0]
+        assert "Aggregate" in above[above.rindex("Join"):], name
