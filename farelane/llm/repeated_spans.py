@@ -1,153 +1,208 @@
-"""Removal of long passages that another document has already, by a compacted graph of word k-mers.
-
-A de Bruijn graph of all texts has k-mers of 26 words as edges. Only edges that
-are the least of some 25 neighbours are kept as anchors; every window of 50
-words holds one, and equal windows hold the same. An anchor whose every
-occurrence goes on to the same next anchor does not branch, so whoever has one
-end of such a path has all of it: its windows need no comparison, and the first
-document with the anchor is the first with the windows. Only windows that touch
-a branch are compared one by one, by their hash.
+"""Removal of long passages that another document has already, by a compacted de Bruijn graph of words.
+
+Edges of the graph are k-mers of 26 words, of which only those that are the least
+of some 25 neighbours are kept; every window of 50 words has one, and equal windows
+have the same. An edge that goes on to the same next edge wherever it occurs does not
+branch. Runs of such edges make up a path, found where its first document has them,
+and only the head of each path is joined back to the texts: whoever has the head has
+the whole path, so one row stands for all of its windows.
+
+Windows beyond a path's ends are compared in stretches, those that share a least
+k-mer together. Only one stretch of each wording is compared window by window.
 """
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.frames import documents, small_side, stored, with_computed
 from farelane.llm.words import mixed, window_hashes, word_hashes, words_of
 
 WINDOW = 50
-ANCHOR = 26
-ANCHORS = "anchor long, doc_id long, at int, before long, after long"
-
-
-def sliding(values: np.ndarray, size: int, best) -> np.ndarray:
-    """``best`` (np.minimum or np.maximum) over each run of ``size`` values."""
+EDGE = 26
+#: A text is told from others with its doc_id by a hash of its own.
+ROW = ["doc_id", "text_id"]
+EDGES = "edge long, doc_id long, text_id long, at int, left int, right int, before long, after long"
+SPANS = "doc_id long, text_id long, at int, n int, key long, windows array<long>"
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
+
+def least_edges(kmers: np.ndarray, n: int) -> np.ndarray:
+    """Where the least of each ``n`` consecutive k-mers is, the leftmost of equal ones."""
+    order = np.argsort(kmers, kind="stable")
+    rank = np.empty(len(kmers), np.int64)
+    rank[order] = np.arange(len(kmers))
     length = 1
-    while length < size:
-        step = min(length, size - length)
-        values = best(values[:len(values) - step], values[step:])
+    while length < n:
+        step = min(length, n - length)
+        rank = np.minimum(rank[:len(rank) - step], rank[step:])
         length += step
-    return values
-
-
-def anchors_of(hashes: np.ndarray, window: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """All k-mer hashes of a text with at least ``window`` words, and which of them are least in some window."""
-    kmers = window_hashes(hashes, size)
-    n = window - size + 1
-    least = sliding(kmers, n, np.minimum)
-    padded = np.concatenate([np.zeros(n - 1, np.uint64), least, np.zeros(n - 1, np.uint64)])
-    return kmers, np.flatnonzero(sliding(padded, n, np.maximum) == kmers)
+    return order[rank]
 
 
-def _anchors(batches, window: int, size: int):
+def _edges(batches, window: int, size: int):
+    names = [field.split()[0] for field in EDGES.split(", ")]
     for batch in batches:
         out = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+        for doc_id, text_id, text in zip(*[batch.column(c).to_pylist() for c in (*ROW, "text")], strict=True):
             words = words_of(text)
             if len(words) < window:
                 continue
-            kmers, at = anchors_of(word_hashes(words), window, size)
+            kmers = window_hashes(word_hashes(words), size)
+            at = np.unique(least_edges(kmers, window - size + 1))
             # A link names the neighbour and its distance; the text's own ends count as neighbours of another kind.
             stops = np.concatenate([[0], at, [len(kmers) - 1]])
-            kind = np.zeros(len(stops), np.int64)
+            kind = np.zeros(len(stops), np.uint64)
             kind[[0, -1]] = 1
-            gaps = np.diff(stops).astype(np.uint64)
-            before = mixed(kmers[stops[:-2]] + gaps[:-1] * np.uint64(2) + kind[:-2].astype(np.uint64))
-            after = mixed(kmers[stops[2:]] + gaps[1:] * np.uint64(2) + kind[2:].astype(np.uint64))
-            out.append((kmers[at].view(np.int64), np.full(len(at), doc_id), at.astype(np.int32), before.view(np.int64),
-                        after.view(np.int64)))
+            gaps = np.diff(stops)
+            before = mixed(kmers[stops[:-2]] + gaps[:-1].astype(np.uint64) * np.uint64(2) + kind[:-2])
+            after = mixed(kmers[stops[2:]] + gaps[1:].astype(np.uint64) * np.uint64(2) + kind[2:])
+            out.append((kmers[at].view(np.int64), np.full(len(at), doc_id), np.full(len(at), text_id), at.astype(np.int32),
+                        gaps[:-1].astype(np.int32), gaps[1:].astype(np.int32), before.view(np.int64), after.view(np.int64)))
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)],
-                                             ["anchor", "doc_id", "at", "before", "after"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], names)
 
 
-def _windows(batches, window: int, size: int):
-    """Start of each window that an earlier document has for certain (hash null), or that must be compared."""
+def paths_of(edges: DataFrame) -> DataFrame:
+    """(edge, span, left, right, first): the nonbranching paths that several documents have, by their first edge.
+
+    ``span`` is the distance from the first edge to the last, ``left`` and ``right`` how far
+    the text is the same beyond them wherever the path occurs, ``first`` the smallest doc_id.
+    """
+    graph = edges.groupBy("edge").agg(
+        F.min(F.struct(*ROW, "at")).alias("source"), F.max("doc_id").alias("last"), F.min("left").alias("left"), F.min("right").alias("right"),
+        (F.min("before") != F.max("before")).alias("forks_left"), (F.min("after") != F.max("after")).alias("forks_right"))
+    repeated = graph.where("source.doc_id < last").select(
+        "edge", "source.*", "forks_left", "forks_right", F.when(F.col("forks_left"), 0).otherwise(F.col("left")).alias("left"),
+        F.when(F.col("forks_right"), 0).otherwise(F.col("right")).alias("right"))
+    # All edges of a path have the same first document and follow each other there.
+    order = Window.partitionBy(*ROW).orderBy("at")
+    goes_on = ~F.col("forks_left") & ~F.lag("forks_right").over(order) & (F.lag("at").over(order) == F.col("at") - F.col("left"))
+    return (repeated.withColumn("head", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+            .withColumn("path", F.sum("head").over(order)).groupBy(*ROW, "path")
+            .agg(F.min_by("edge", "at").alias("edge"), (F.max("at") - F.min("at")).alias("span"), F.min_by("left", "at").alias("left"),
+                 F.max_by("right", "at").alias("right"))
+            .select("edge", "span", "left", "right", F.col("doc_id").alias("first")))
+
+
+def _spans_of(doc_id: int, text: str, paths: dict[str, np.ndarray], window: int, size: int):
+    """(at, n, key, windows) of runs of windows: those an earlier document has for certain (no key), and those to compare."""
+    hashes = word_hashes(words_of(text))
+    least = least_edges(window_hashes(hashes, size), window - size + 1)
+    order = np.argsort(paths["at"])
+    at, span, left, right, first = (paths[c][order] for c in ("at", "span", "left", "right", "first"))
+    low, high = np.maximum(at - left, 0), np.minimum(at + span + right + size - window, len(least) - 1)
+    change = np.zeros(len(least) + 1, np.int64)
+    earlier = (first < doc_id) & (low <= high)
+    np.add.at(change, low[earlier], 1)
+    np.add.at(change, high[earlier] + 1, -1)
+    known = np.cumsum(change[:-1]) > 0
+    # A window whose least edge is on a path occurs only where the path does.
+    path = np.maximum(np.searchsorted(at, least, "right") - 1, 0)
+    starts = np.arange(len(least))
+    shared = (at[path] <= least) & (least <= at[path] + span[path])
+    unsure = shared & ~known & ((starts < low[path]) | (starts > high[path]))
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], known, [False]]).astype(np.int8)))
+    for start, end in zip(edges[::2], edges[1::2], strict=True):
+        yield start, end - start, None, None
+    rows = np.flatnonzero(unsure)
+    if len(rows):
+        keys = window_hashes(hashes, window)
+        for run in np.split(rows, np.flatnonzero((np.diff(rows) > 1) | (np.diff(least[rows]) != 0)) + 1):
+            # The first window and the last cover all words of the stretch.
+            key = mixed(keys[run[:1]] + mixed(keys[run[-1:]] + np.uint64(len(run))))
+            yield run[0], len(run), key.view(np.int64)[0], keys[run].view(np.int64)
+
+
+def _spans(batches, window: int, size: int):
+    schema = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("at", pa.int32()), ("n", pa.int32()), ("key", pa.int64()),
+                        ("windows", pa.list_(pa.int64()))])
     for whole in batches:
         for row in range(0, whole.num_rows, 200):
+            batch = whole.slice(row, 200)
             out = []
-            for doc in whole.slice(row, 200).to_pylist():
-                hashes = word_hashes(words_of(doc["text"]))
-                kmers, at = anchors_of(hashes, window, size)
-                # Of each anchor: the first document that has it, and whether it branches, as one that no other has does.
-                first = np.full(len(at), doc["doc_id"])
-                branches = np.ones(len(at) + 1, np.int64)
-                places = np.searchsorted(at, [a["at"] for a in doc["anchors"]])
-                first[places] = [a["first"] for a in doc["anchors"]]
-                branches[places + 1] = [a["branches"] for a in doc["anchors"]]
-                starts = np.arange(len(hashes) - window + 1)
-                low = np.searchsorted(at, starts)
-                high = np.searchsorted(at, starts + window - size, "right")
-                # Only a window's least k-mer is an anchor wherever the window occurs; others may owe it to their surroundings.
-                shared = np.isin(sliding(kmers, window - size + 1, np.minimum), kmers[at[places]])
-                before = np.cumsum(branches)
-                plain = before[high] == before[low]
-                known = starts[shared & plain & (first[low] < doc["doc_id"])]
-                unsure = starts[shared & ~plain]
-                keys = window_hashes(hashes, window)[unsure].view(np.int64)
-                out.append((np.full(len(known) + len(unsure), doc["doc_id"]), np.concatenate([known, unsure]),
-                            np.concatenate([np.zeros(len(known), np.int64), keys]),
-                            np.arange(len(known) + len(unsure)) < len(known)))
-            ids, starts, keys, known = (np.concatenate(x) for x in zip(*out, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(starts.astype(np.int32)), pa.array(keys, mask=known)],
-                                             ["doc_id", "at", "key"])
-
-
-def repeated_windows(docs: DataFrame, window: int = WINDOW, size: int = ANCHOR) -> DataFrame:
-    """(doc_id, starts): where windows begin that also occur in a document with a smaller doc_id."""
-    anchors = docs.mapInArrow(partial(_anchors, window=window, size=size), ANCHORS)
-    graph = anchors.groupBy("anchor").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-        ((F.min("before") != F.max("before")) | (F.min("after") != F.max("after"))).cast("int").alias("branches"))
-    shared = anchors.join(graph.where("first < last"), "anchor")
-    paths = stored(shared.groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "branches")).alias("anchors")), "paths")
-    texts = docs.join(small_side(paths.select("doc_id")), "doc_id", "left_semi")
-    windows = stored(texts.join(paths, "doc_id").mapInArrow(
-        partial(_windows, window=window, size=size), "doc_id long, at int, key long"), "windows")
-    compared = windows.where("key is not null")
-    earliest = compared.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = compared.join(earliest, "key").where("doc_id > first")
-    return (windows.where("key is null").select("doc_id", "at").union(later.select("doc_id", "at"))
-            .groupBy("doc_id").agg(F.collect_set("at").alias("starts")))
+            for doc_id, text_id, text, paths in zip(*[batch.column(c) for c in (*ROW, "text", "paths")], strict=True):
+                fields = {name: paths.values.field(name).to_numpy() for name in ("at", "span", "left", "right", "first")}
+                out += [(doc_id.as_py(), text_id.as_py(), *span) for span in _spans_of(doc_id.as_py(), text.as_py(), fields, window, size)]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out, strict=True), schema.types, strict=True)], schema=schema)
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW, size: int = EDGE) -> DataFrame:
+    """(doc_id, text_id, spans): runs of ``n`` windows from word ``at`` on that a document with a smaller doc_id has too."""
+    edges = docs.mapInArrow(partial(_edges, window=window, size=size), EDGES)
+    occurrences = edges.select("edge", *ROW, "at").join(paths_of(edges), "edge")
+    paths = stored(occurrences.groupBy(*ROW).agg(F.collect_set(F.struct("at", "span", "left", "right", "first")).alias("paths")), "paths")
+    texts = docs.join(small_side(paths.select(*ROW)), ROW, "left_semi")
+    spans = stored(texts.join(paths, ROW).mapInArrow(partial(_spans, window=window, size=size), SPANS), "spans")
+    compared = spans.where("key is not null")
+    # Of each wording of a stretch, the first document; only these are compared window by window.
+    wordings = stored(compared.groupBy("key").agg(F.min("doc_id").alias("first"), F.any_value("windows").alias("windows")), "wordings")
+    windows = wordings.select("key", "first", F.posexplode("windows").alias("place", "window"))
+    earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest")
+    places = windows.join(earliest, "window").where("first > earliest").groupBy("key").agg(F.collect_set("place").alias("places"))
+    found = (compared.select(*ROW, "at", "n", "key").join(wordings.select("key", "first"), "key").join(places, "key", "left")
+             .select(*ROW, F.when(F.col("doc_id") > F.col("first"), F.array(F.struct("at", "n")))
+                     .otherwise(F.transform("places", lambda i: F.struct((F.col("at") + i).alias("at"), F.lit(1).alias("n")))).alias("spans"))
+             .where("spans is not null").select(*ROW, F.explode("spans").alias("span")))
+    return (spans.where("key is null").select(*ROW, F.struct("at", "n").alias("span")).union(found)
+            .groupBy(*ROW).agg(F.collect_set("span").alias("spans")))
 
 
 def _ranges(batch, window: int):
-    """Starts of windows as the few ranges of words that they cover: start, end, start, end and so on."""
+    """Runs of windows as the few ranges of words that they cover: start, end, start, end and so on."""
     out = []
-    for starts in batch.column("starts").to_pylist():
-        at = np.sort(np.array(starts, np.int64))
-        apart = np.diff(at) > window
-        out.append(np.column_stack([at[np.append(True, apart)], at[np.append(apart, True)] + window]).ravel())
+    for spans in batch.column("spans"):
+        at, n = spans.values.field("at").to_numpy(), spans.values.field("n").to_numpy()
+        order = np.argsort(at)
+        start, end = at[order], np.maximum.accumulate((at + n - 1 + window)[order])
+        apart = start[1:] > end[:-1]
+        out.append(np.column_stack([start[np.append(True, apart)], end[np.append(apart, True)]]).ravel())
     return [out]
 
 
-def _kept(batch):
+def _joined(text: str | None, words: list[bytes], ranges: list[int]) -> bytes:
+    bounds = [0, *ranges, len(words)]
+    return b" ".join(w for start, end in zip(bounds[::2], bounds[1::2], strict=True) for w in words[start:end])
+
+
+def _cut(text: str | None, words: list[bytes], ranges: list[int]) -> bytes:
+    """The text without the words in ``ranges`` and the white space after each, all else as it was."""
+    whole = (text or "").encode("utf-8", "surrogatepass")
+    if not ranges:
+        return whole
+    starts = [*[m.start() for m in WORD.finditer(whole)], len(whole)]
+    bounds = [0, *[starts[i] for i in ranges], len(whole)]
+    return b"".join(whole[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True))
+
+
+def _kept(batch, keep):
     out = []
     for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
-        words = words_of(text)
-        bounds = [0, *(ranges or []), len(words)]
-        kept = [w for start, end in zip(bounds[::2], bounds[1::2], strict=True) for w in words[start:end]]
-        out.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
+        words, ranges = words_of(text), ranges or []
+        out.append((len(words), sum(ranges[1::2]) - sum(ranges[::2]), keep(text, words, ranges).decode("utf-8", "surrogatepass")))
     return list(zip(*out, strict=True))
 
 
-def without_repeated_spans(docs: DataFrame, window: int = WINDOW, carried: tuple[str, ...] = ()) -> DataFrame:
+def without_repeated_spans(docs: DataFrame, window: int = WINDOW, carried: tuple[str, ...] = (), layout: bool = False) -> DataFrame:
     """(doc_id, ``carried`` columns, n_words, n_removed, kept): each text without the words that an earlier document's window covers.
 
-    ``kept`` joins the remaining words by single spaces. Texts shorter than a
-    window, null and empty ones lose nothing (null gives an empty ``kept``), nor
-    do rows without a doc_id; rows that share a doc_id do not remove each other.
+    ``kept`` joins the remaining words by single spaces or, with ``layout``, leaves
+    the white space between them as it was. Texts shorter than a window, null and
+    empty ones lose nothing (null gives an empty ``kept``), nor do rows without a
+    doc_id; rows that share a doc_id do not remove each other. An empty table gives an empty one.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, "text")
-    starts = repeated_windows(docs.select("doc_id", "text").where("doc_id is not null"), window, min(ANCHOR, window // 2 + 1))
-    ranges = stored(with_computed(starts, "ranges array<int>", partial(_ranges, window=window), drop=("starts",)), "repeats")
-    return with_computed(docs.join(ranges, "doc_id", "left"), "n_words long, n_removed long, kept string", _kept, drop=("text", "ranges"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, "text", F.xxhash64("text").alias("text_id"))
+    spans = repeated_windows(docs.select(*ROW, "text").where("doc_id is not null"), window, min(EDGE, window // 2 + 1))
+    ranges = stored(with_computed(spans, "ranges array<int>", partial(_ranges, window=window), drop=("spans",)), "repeats")
+    return with_computed(docs.join(ranges, ROW, "left"), "n_words long, n_removed long, kept string",
+                         partial(_kept, keep=_cut if layout else _joined), drop=("text", "text_id", "ranges"))
 
 
 def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
