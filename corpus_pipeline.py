@@ -48,12 +48,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages that an earlier one has; texts without any stay as they are, and emptied ones go."""
-    rows = docs.select(F.col("row_id").alias("doc_id"), "text", _other_columns(docs), F.col("text").alias("whole"))
-    kept = repeated_spans.without_repeated_spans(rows, carried=("other", "whole"))
-    changed = kept.where("n_removed = 0 or n_removed < n_words").withColumn(
-        "kept", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("whole")))
-    return _with_text(docs, changed, "kept")
+    """Documents without passages that an earlier one has, line breaks and all else as they were; emptied ones go."""
+    rows = docs.select(F.col("row_id").alias("doc_id"), "text", _other_columns(docs))
+    kept = repeated_spans.without_repeated_spans(rows, carried=("other",), layout=True)
+    return _with_text(docs, kept.where("n_removed = 0 or n_removed < n_words"), "kept")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
