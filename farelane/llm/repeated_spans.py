@@ -1,7 +1,7 @@
 """Removal of long passages that another document has already, by a compacted de Bruijn graph of words.
 
-Edges of the graph are k-mers of 26 words, of which only those that are the least
-of some 25 neighbours are kept; every window of 50 words has one, and equal windows
+Edges of the graph are k-mers of 16 words, of which only those that are the least
+of some 35 neighbours are kept; every window of 50 words has one, and equal windows
 have the same. An edge that goes on to the same next edge wherever it occurs does not
 branch. Runs of such edges make up a path, found where its first document has them,
 and only the head of each path is joined back to the texts: whoever has the head has
@@ -25,25 +25,38 @@ from farelane.llm.frames import documents, small_side, stored, with_computed
 from farelane.llm.words import mixed, window_hashes, word_hashes, words_of
 
 WINDOW = 50
-EDGE = 26
+EDGE = 16
 #: A text is told from others with its doc_id by a hash of its own.
 ROW = ["doc_id", "text_id"]
-EDGES = "edge long, doc_id long, text_id long, at int, left int, right int, before long, after long"
+EDGES = "edge long, doc_id long, text_id long, at int, left int, right int, before int, after int"
 SPANS = "doc_id long, text_id long, at int, n int, key long, windows array<long>"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def least_edges(kmers: np.ndarray, n: int) -> np.ndarray:
-    """Where the least of each ``n`` consecutive k-mers is, the leftmost of equal ones."""
-    order = np.argsort(kmers, kind="stable")
-    rank = np.empty(len(kmers), np.int64)
-    rank[order] = np.arange(len(kmers))
+    """Where the least of each ``n`` consecutive k-mers is, the leftmost of equal ones; the upper 34 bits are compared."""
+    places = np.uint64((1 << 30) - 1)
+    least = (kmers & ~places) | np.arange(len(kmers), dtype=np.uint64)
     length = 1
     while length < n:
         step = min(length, n - length)
-        rank = np.minimum(rank[:len(rank) - step], rank[step:])
+        least = np.minimum(least[:len(least) - step], least[step:])
         length += step
-    return order[rank]
+    return (least & places).astype(np.int64)
+
+
+def links(kmers: np.ndarray, stops: np.ndarray, size: int, n: int) -> np.ndarray:
+    """A hash of all words between consecutive ``stops``, both k-mers included.
+
+    The text's own ends are stops of another kind than edges are.
+    """
+    start, end = stops[:-1], stops[1:]
+    out = (end - start).astype(np.uint64)
+    out[0] += np.uint64(1 << 20)
+    out[-1] += np.uint64(1 << 21)
+    for step in range(0, n + size, size):
+        out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + kmers[np.minimum(start + step, end)])
+    return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _edges(batches, window: int, size: int):
@@ -55,16 +68,12 @@ def _edges(batches, window: int, size: int):
             if len(words) < window:
                 continue
             kmers = window_hashes(word_hashes(words), size)
-            at = np.unique(least_edges(kmers, window - size + 1))
-            # A link names the neighbour and its distance; the text's own ends count as neighbours of another kind.
+            least = least_edges(kmers, window - size + 1)
+            at = least[np.append(True, np.diff(least) > 0)]
             stops = np.concatenate([[0], at, [len(kmers) - 1]])
-            kind = np.zeros(len(stops), np.uint64)
-            kind[[0, -1]] = 1
-            gaps = np.diff(stops)
-            before = mixed(kmers[stops[:-2]] + gaps[:-1].astype(np.uint64) * np.uint64(2) + kind[:-2])
-            after = mixed(kmers[stops[2:]] + gaps[1:].astype(np.uint64) * np.uint64(2) + kind[2:])
+            link, gaps = links(kmers, stops, size, window - size + 1), np.diff(stops).astype(np.int32)
             out.append((kmers[at].view(np.int64), np.full(len(at), doc_id), np.full(len(at), text_id), at.astype(np.int32),
-                        gaps[:-1].astype(np.int32), gaps[1:].astype(np.int32), before.view(np.int64), after.view(np.int64)))
+                        gaps[:-1], gaps[1:], link[:-1], link[1:]))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], names)
 
@@ -114,10 +123,13 @@ def _spans_of(doc_id: int, text: str, paths: dict[str, np.ndarray], window: int,
     rows = np.flatnonzero(unsure)
     if len(rows):
         keys = window_hashes(hashes, window)
-        for run in np.split(rows, np.flatnonzero((np.diff(rows) > 1) | (np.diff(least[rows]) != 0)) + 1):
-            # The first window and the last cover all words of the stretch.
-            key = mixed(keys[run[:1]] + mixed(keys[run[-1:]] + np.uint64(len(run))))
-            yield run[0], len(run), key.view(np.int64)[0], keys[run].view(np.int64)
+        breaks = np.flatnonzero((np.diff(rows) > 1) | (np.diff(least[rows]) != 0)) + 1
+        begin, end = np.append(0, breaks), np.append(breaks, len(rows))
+        # The first window and the last cover all words of the stretch.
+        stretch = mixed(keys[rows[begin]] + mixed(keys[rows[end - 1]] + (end - begin).astype(np.uint64))).view(np.int64)
+        windows = keys[rows].view(np.int64)
+        for i, j, key in zip(begin.tolist(), end.tolist(), stretch.tolist(), strict=True):
+            yield rows[i], j - i, key, windows[i:j]
 
 
 def _spans(batches, window: int, size: int):
