@@ -29,6 +29,8 @@ EDGE = 16
 #: A text is told from others with its doc_id by a hash of its own.
 ROW = ["doc_id", "text_id"]
 EDGES = "edge long, doc_id long, text_id long, at int, left int, right int, before int, after int"
+#: A wording with more stretches than this is sent to them, instead of gathering them in one task.
+FREQUENT = 10_000
 SPANS = "doc_id long, text_id long, at int, n int, key long, windows array<long>"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -155,11 +157,16 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, size: int = EDGE) ->
     spans = stored(texts.join(paths, ROW).mapInArrow(partial(_spans, window=window, size=size), SPANS), "spans")
     compared = spans.where("key is not null")
     # Of each wording of a stretch, the first document; only these are compared window by window.
-    wordings = stored(compared.groupBy("key").agg(F.min("doc_id").alias("first"), F.any_value("windows").alias("windows")), "wordings")
+    wordings = stored(compared.groupBy("key").agg(F.min("doc_id").alias("first"), F.any_value("windows").alias("windows"),
+                                                   F.count("*").alias("stretches")), "wordings")
     windows = wordings.select("key", "first", F.posexplode("windows").alias("place", "window"))
     earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest")
     places = windows.join(earliest, "window").where("first > earliest").groupBy("key").agg(F.collect_set("place").alias("places"))
-    found = (compared.select(*ROW, "at", "n", "key").join(wordings.select("key", "first"), "key").join(places, "key", "left")
+    answers = stored(wordings.select("key", "first", "stretches").join(places, "key", "left"), "answers")
+    frequent = small_side(answers.where(F.col("stretches") > FREQUENT))
+    rows = compared.select(*ROW, "at", "n", "key")
+    found = (rows.join(frequent, "key").union(rows.join(frequent.select("key"), "key", "left_anti")
+                                              .join(answers.where(F.col("stretches") <= FREQUENT), "key"))
              .select(*ROW, F.when(F.col("doc_id") > F.col("first"), F.array(F.struct("at", "n")))
                      .otherwise(F.transform("places", lambda i: F.struct((F.col("at") + i).alias("at"), F.lit(1).alias("n")))).alias("spans"))
              .where("spans is not null").select(*ROW, F.explode("spans").alias("span")))
