@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions import columns as fc
 from farelane.operators.latest import latest_per_key
-from farelane.operators.lookup import Lookup, point_in_time_lookup
+from farelane.operators.lookup import Lookup, common_ids, point_in_time_lookup, star_lookup
 from farelane.operators.scd2 import snapshot
 from farelane.operators.upsert import cdc_upsert
 from farelane.plans import gold, history as hs, silver as sv
@@ -209,3 +209,24 @@ def test_real_feed_in_chunks_equals_one_pass(spark, data_dir, store):
     one_history = hs.history(raw, sv.PAYMENTS).select(*history.columns)
     assert silver.count() == one_silver.count() and silver.select(*cols).exceptAll(one_silver).count() == 0
     assert history.count() == one_history.count() and history.exceptAll(one_history).count() == 0
+
+
+def test_facts_of_a_common_id_are_dealt_out(spark):
+    facts = spark.range(1_000_000).selectExpr("id as n", "if(id % 10 = 0, cast(id as string), 'common') as idt", "timestamp'2024-01-02' as ts")
+    dim = spark.sql("select * from values ('common', 'old', timestamp'1900-01-01', timestamp'2024-01-01'), "
+                    "('common', 'new', timestamp'2024-01-01', null), ('10', 'ten', timestamp'1900-01-01', null) as t(id, sk, valid_from, valid_to)")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = star_lookup(facts, [Lookup("sk_out", F.col("idt"), dim, "id", "sk")], "ts", unknown=None)
+        parts = out.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.count_distinct("n").alias("ids"),
+                                                                      F.count_if(F.col("sk_out") == "new").alias("new")).collect()
+        assert out.where("sk_out = 'ten'").count() == 1 and out.where("sk_out = 'old'").count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(p.n for p in parts) == sum(p.ids for p in parts) == 1_000_000 and sum(p.new for p in parts) == 900_000
+    assert max(p.n for p in parts) < 500_000
+    assert common_ids(facts, [F.col("idt"), F.lit(None).cast("string")]) == [{"common": 9}, {}]
