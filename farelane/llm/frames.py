@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -20,6 +21,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored_by(df: DataFrame, column: str, name: str) -> DataFrame:
+    """``df`` stored in buckets of ``column``, so that rows can be grouped by it without being shuffled."""
+    spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).option("path", new_run_dir(spark, name)).saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only its name goes: files under a path of their own stay
+    return rows
+
+
 def documents(spark, folder: str) -> DataFrame:
     """The documents table of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder}/documents.parquet")

@@ -2,9 +2,9 @@
 
 The model predicts each character from the three before it. Counts, contexts
 and probabilities are tables that grow with the text and are joined, never held
-whole: documents are dealt to shards, each shard asks for the distinct n-grams
-it has, joins give their probabilities, and the answers come back to the shard's
-texts. Texts less probable than usual for their language are rejected, where
+whole: documents are packed into shards where they lie, each shard asks for the
+distinct n-grams it has, joins give their probabilities, and the answers come to
+the shard's texts, which are stored compressed and never shuffled. Texts less probable than usual for their language are rejected, where
 usual is learnt from the quantiles of all its documents.
 """
 
@@ -14,15 +14,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.frames import documents, stored
+from farelane.llm.frames import documents, small_side, stored, stored_by
 
 #: An n-gram is four characters of 16 bits in one number, the latest lowest.
 ORDER = 4
 BITS = 16
-#: Characters of text in a shard, about.
+#: A shard ends with the document that brings it to this many characters.
 SHARD_CHARS = 8_000_000
 #: A document is rejected if its log-perplexity exceeds the upper quartile by this many interquartile ranges, and by LEAST at least.
 SPREAD = 4.0
@@ -94,29 +95,56 @@ def probabilities(wanted: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -
     return rows.select("gram", F.log(F.col("p") + F.col("left") / (1 << BITS)).alias("logp"))
 
 
-def _distinct(table: pa.Table) -> pa.Table:
-    keys = [np.unique(grams(t)) for t in table.column("text").to_pylist()]
-    keys = np.unique(np.concatenate([*keys, np.zeros(0, np.int64)]))
-    return pa.table({"shard": np.full(len(keys), table.column("shard")[0].as_py(), np.int64), "gram": keys})
+PACKS = "shard long, gram long, texts binary"
 
 
-def _scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+def _pack(shard: int, batches: list[pa.RecordBatch], keys: list[np.ndarray]):
+    """A shard's distinct n-grams, one a row, and a row with its documents, compressed together."""
+    grams_of = np.unique(np.concatenate(keys))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as out:
+        out.write_table(pa.Table.from_batches(batches).combine_chunks())
+    for found, texts in ((pa.array(grams_of), pa.nulls(len(grams_of), pa.binary())), (pa.nulls(1, pa.int64()), pa.array([sink.getvalue().to_pybytes()]))):
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), shard)), found, texts], ["shard", "gram", "texts"])
+
+
+def _packed(batches, shard_chars: int):
+    shard, held, keys, chars = TaskContext.get().partitionId() << 32, [], [], 0
+    for batch in batches:
+        start = 0
+        for at, text in enumerate(batch.column("text").to_pylist(), 1):
+            keys.append(np.unique(grams(text)))
+            chars += len(text or "")
+            if chars >= shard_chars:
+                yield from _pack(shard, [*held, batch.slice(start, at - start)], keys)
+                shard, held, keys, chars, start = shard + 1, [], [], 0, at
+        if start < batch.num_rows:
+            held.append(batch.slice(start))
+    if held:
+        yield from _pack(shard, held, keys)
+
+
+def _scored(packs: pa.Table, answers: pa.Table) -> pa.Table:
     order = np.argsort(answers.column("gram").to_numpy())
     keys, logp = answers.column("gram").to_numpy()[order], answers.column("logp").to_numpy()[order]
-    out = [float(-logp[np.searchsorted(keys, grams(t))].mean()) if t else None for t in texts.column("text").to_pylist()]
+    texts = pa.ipc.open_stream(packs.column("texts")[0].as_buffer()).read_all()
+    out, n_chars = [], []
+    for text in texts.column("text").to_pylist():
+        out.append(float(-logp[np.searchsorted(keys, grams(text))].mean()) if text else None)
+        n_chars.append(len(text or ""))
     return pa.table({"doc_id": texts.column("doc_id"), "lang": texts.column("lang"), "log_perplexity": pa.array(out, pa.float64()),
-                     "n_chars": pa.array([len(t or "") for t in texts.column("text").to_pylist()], pa.int64())})
+                     "n_chars": pa.array(n_chars, pa.int64())})
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """(doc_id, lang, log_perplexity per character, n_chars) of every document; a null or empty text has no perplexity."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    texts = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chars // SHARD_CHARS + 1)))
     model = levels(trusted)
-    asked = stored(texts.groupBy("shard").applyInArrow(_distinct, "shard long, gram long"), "asked")
+    packs = stored_by(docs.mapInArrow(partial(_packed, shard_chars=SHARD_CHARS), PACKS), "shard", "packs")
+    asked = packs.where("gram is not null").select("shard", "gram")
     answers = asked.join(probabilities(asked.select("gram").distinct(), model), "gram")
-    return (texts.groupBy("shard").cogroup(answers.groupBy("shard"))
+    texts = packs.where("texts is not null").select(F.col("shard").alias("pack"), "texts")
+    return (texts.groupBy("pack").cogroup(answers.groupBy("shard"))
             .applyInArrow(_scored, "doc_id long, lang string, log_perplexity double, n_chars long"))
 
 
@@ -139,4 +167,4 @@ def perplexity_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of the documents labelled as good, and whether it is kept."""
     docs = documents(spark, folder)
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
-    return judge(docs, docs.join(good, "doc_id", "left_semi"))
+    return judge(docs, docs.join(small_side(good), "doc_id", "left_semi"))
