@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -14,10 +15,27 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from farelane.session import new_run_dir
 
 
+#: A task hands rows to Python in batches of about this size. Several copies of a batch are in memory at a time.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within this, Python gets rows in batches of ``BATCH_BYTES``, however long their texts are."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back: later steps do not compute it again."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -25,7 +43,8 @@ def stored_by(df: DataFrame, column: str, name: str) -> DataFrame:
     """``df`` stored in buckets of ``column``, so that rows can be grouped by it without being shuffled."""
     spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, column).option("path", new_run_dir(spark, name)).saveAsTable(table)
+    with small_batches(spark):
+        df.write.bucketBy(buckets, column).option("path", new_run_dir(spark, name)).saveAsTable(table)
     rows = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # only its name goes: files under a path of their own stay
     return rows

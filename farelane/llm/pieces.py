@@ -12,7 +12,7 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import wraps
 
 import numpy as np
 
@@ -56,7 +56,27 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, each)) for each in pieces]
 
 
-@lru_cache(maxsize=2)
+_held: dict[tuple[str, str], object] = {}
+
+
+def held_alone(load: Callable) -> Callable:
+    """``load`` with its last result kept, in place of any other encoder that this process holds.
+
+    Spark uses Python processes again for later jobs. Encoders of earlier ones, with all
+    the pieces that they remember, would only take memory there.
+    """
+    @wraps(load)
+    def held(path: str):
+        key = load.__name__, path
+        if key not in _held:
+            _held.clear()
+            _held[key] = load(path)
+        return _held[key]
+
+    return held
+
+
+@held_alone
 def library_encoder(path: str) -> PieceEncoder:
     """An encoder for a vocabulary file of the tokenizers library, without special tokens."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
@@ -88,13 +108,13 @@ class RankEncoder:
         return [np.array(self.encode(text or ""), self.dtype).tobytes() for text in texts]
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def rank_encoder(path: str) -> RankEncoder:
     """An encoder for a rank file, without special tokens."""
     return RankEncoder(path)
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def fallback_encoder(path: str) -> PieceEncoder:
     """An encoder for a sentencepiece model."""
     from sentencepiece import SentencePieceProcessor
