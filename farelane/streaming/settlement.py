payment_settlement_stream: match payments from stored settlements, not in stream state

Symptom: Each run read the new trips twice, once to list those with a payment and once for a join of the two streams, whose state held every trip and payment change for good.
Evidence: By stage, 172,366 of the 1,642,749 rows read were that second read. The join also wrote one row for each pair of a trip and a change, so a payment that many trips share multiplied them.
Fix: Each feed streams once into a table of its own. The report takes the earliest settlement of each payment first, then joins it to the distinct trips.
Effect: at 1 GB of input CPU 1765 -> 985 s, shuffle 1.89 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 6.28 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 18292 -> 3620 s, shuffle 14.62 -> 10.26 GB, spill 3.03 -> 3.03 GB, read 43.32 -> 38.02 GB, longest task 266 -> 29 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1710 -> 969 s, shuffle 1.88 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 6.23 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,9 +1,9 @@
 """Trips matched with the payment changes that settle them, while both feeds stream in.
 
-A payment can be settled long after its trip, or arrive before it, so the
-stream join keeps both sides for good; its state lives in the checkpoint. What
-it finds is appended to a table, and so is each trip with a payment. The report
-takes the earliest settlement of every pair from the two, which makes repeated
+A payment can be settled long after its trip, or arrive before it. So each feed
+is streamed into a table of its own, which keeps what has arrived for good: the
+trips with a payment, and the changes that settle one. The report matches the
+two tables by the earliest settlement of every payment, which makes repeated
 rows and the order of arrival irrelevant.
 """
 
@@ -16,7 +16,7 @@ from farelane.session import use_utc
 from farelane.sources.store import TableStore
 from farelane.streaming.ingest import append_stream, await_all, bronze_stream
 
-PAIRS, SETTLED = "trip_payments", "trip_settlements"
+PAIRS, SETTLED = "trip_payments", "payment_settlements"
 SETTLING = ("success", "failed")
 
 
@@ -34,19 +34,16 @@ def settlements(payments: DataFrame) -> DataFrame:
 
 def payment_outcomes(pairs: DataFrame, settled: DataFrame) -> DataFrame:
     """Each trip and payment with its earliest settlement; 'open' without one, 'failed' if both outcomes share that time."""
-    both = pairs.select("trip_id", "payment_id", F.lit(None).cast("timestamp").alias("settled_at"), F.lit(None).cast("string").alias("outcome"))
-    both = both.unionByName(settled.select(*both.columns))
-    first = F.min(F.when(F.col("settled_at").isNotNull(), F.struct("settled_at", "outcome")))
-    return both.groupBy("trip_id", "payment_id").agg(first.alias("first")).select(
+    first = settled.groupBy("settled_payment").agg(F.min(F.struct("settled_at", "outcome")).alias("first"))
+    return pairs.distinct().join(first, F.col("payment_id") == F.col("settled_payment"), "left").select(
         "trip_id", "payment_id", F.coalesce("first.outcome", F.lit("open")).alias("outcome"), F.col("first.settled_at").alias("settled_at"))
 
 
 def run_settlement_stream(spark: SparkSession, store: TableStore) -> DataFrame:
-    """Match what is new in bronze trips and payments, and return the outcome of every trip's payment so far."""
+    """Take in what is new in bronze trips and payments, and return the outcome of every trip's payment so far."""
     use_utc(spark)
     pairs = trip_payments(bronze_stream(spark, store, "trips"))
-    changes = settlements(bronze_stream(spark, store, "payments"))
-    matched = pairs.join(changes, F.col("payment_id") == F.col("settled_payment")).drop("settled_payment")
-    await_all([append_stream(pairs, store, "silver", PAIRS), append_stream(matched, store, "silver", SETTLED)])
-    found = [spark.read.schema(df.schema).parquet(store.data_folder("silver", name)) for df, name in ((pairs, PAIRS), (matched, SETTLED))]
+    settled = settlements(bronze_stream(spark, store, "payments"))
+    await_all([append_stream(pairs, store, "silver", PAIRS), append_stream(settled, store, "silver", SETTLED)])
+    found = [spark.read.schema(df.schema).parquet(store.data_folder("silver", name)) for df, name in ((pairs, PAIRS), (settled, SETTLED))]
     return payment_outcomes(*found)
